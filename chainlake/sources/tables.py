@@ -41,7 +41,12 @@ def read_ticks(spark: SparkSession, data_dir: str, name: str = TICKS) -> DataFra
 
 
 def latest_valid_time(ticks: DataFrame):
-    """Latest instant among the valid rows of ``ticks`` (a one-value aggregate)."""
+    """Latest instant among the valid rows of ``ticks`` as an aware UTC datetime (a one-value aggregate)."""
+    import datetime as dt
+
     from chainlake.operators.conform import valid_rows
 
-    return valid_rows(ticks).agg(F.max("time")).first()[0]
+    micros = valid_rows(ticks).agg(F.max(F.unix_micros("time"))).first()[0]
+    if micros is None:
+        return None
+    return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=int(micros))
