@@ -63,3 +63,20 @@ def quarantine_summary(ticks: DataFrame) -> DataFrame:
         .groupBy("fund", utc_date("time").alias("day"), REASON)
         .agg(F.count(F.lit(1)).alias("rows"))
     )
+
+
+# DuckDB/ANSI SQL selecting the valid rows of the raw tick table, in table order.
+VALID_PRICING_SQL = (
+    "SELECT " + ", ".join(TABLE_COLUMNS) + " FROM pricing_ticks WHERE "
+    + " AND ".join(f"{c} IS NOT NULL" for c in TABLE_COLUMNS)
+    + " AND option_kind IN ('call', 'put')"
+)
+
+# Rejected raw ticks per fund, UTC day and reason, as DuckDB SQL.
+QUARANTINE_SUMMARY_SQL = (
+    "SELECT fund, CAST(to_timestamp((epoch_us(time) // 86400000000) * 86400) AS DATE) AS day, reason, "
+    "count(*) AS rows FROM (SELECT fund, time, CASE "
+    + " ".join(f"WHEN {c} IS NULL THEN 'null:{c}'" for c in TABLE_COLUMNS)
+    + " WHEN option_kind NOT IN ('call', 'put') THEN 'option_kind:' || option_kind END AS reason "
+    "FROM pricing_ticks) WHERE reason IS NOT NULL GROUP BY 1, 2, 3"
+)

@@ -244,3 +244,168 @@ def conform_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid rows after casting and ordering; the rejects are in :func:`quarantine_summary`."""
     valid, _rejected = conform.conform(read_ticks(spark, data_dir))
     return valid
+
+
+# ---- DuckDB SQL stating what the jobs above return with their defaults ----------
+# Views are named after the tables; instants are TIMESTAMPTZ, read in UTC.
+
+_VALID = f"({conform.VALID_PRICING_SQL})"
+_COLS = ", ".join(conform.TABLE_COLUMNS)
+_UTC_DAY = "to_timestamp((epoch_us(time) // 86400000000) * 86400)"
+_CONTRACT = "fund, expiry_date, expiry_time, expiry_cycle, contract_type, option_kind, strike"
+_WINDOW = "time >= TIMESTAMPTZ '2026-02-10 14:00:00+00' AND time < TIMESTAMPTZ '2026-02-11 14:00:00+00'"
+
+DAILY_OHLC_SQL = f"""
+SELECT fund, {_UTC_DAY} AS bucket, min(time) AS open_time, arg_min(base_price, time) AS open,
+       max(time) AS close_time, arg_max(base_price, time) AS close, count(*) AS observations,
+       max(base_price) AS high, min(base_price) AS low
+FROM {_VALID} GROUP BY 1, 2
+"""
+
+HOURLY_OHLC_SQL = f"""
+SELECT fund, to_timestamp((epoch_us(time) // 3600000000) * 3600) AS bucket, min(time) AS open_time,
+       arg_min(base_price, time) AS open, max(time) AS close_time, arg_max(base_price, time) AS close,
+       count(*) AS observations, max(base_price) AS high, min(base_price) AS low
+FROM {_VALID} GROUP BY 1, 2
+"""
+
+DAILY_OPEN_DATA_SQL = f"""
+SELECT bucket, {_COLS} FROM (
+  SELECT {_UTC_DAY} AS bucket, *,
+         row_number() OVER (PARTITION BY {_UTC_DAY}, {_CONTRACT} ORDER BY time) AS rn
+  FROM {_VALID}) WHERE rn = 1
+"""
+
+EXPIRY_PRICING_SQL = f"""
+SELECT time, fund, expiry_date, expiry_time, expiry_cycle,
+       max(additional_event_variance) AS additional_event_variance, max(forward) AS forward,
+       max(base_price) AS base_price, max(rho) AS rho, max(time_to_expiry) AS time_to_expiry,
+       max(vola_time_to_expiry) AS vola_time_to_expiry, max(base_volatility) AS base_volatility
+FROM {_VALID} GROUP BY 1, 2, 3, 4, 5
+"""
+
+TIME_BUCKET_SQL = f"SELECT DISTINCT time, {_UTC_DAY} AS bucket FROM pricing_ticks WHERE time IS NOT NULL"
+
+DAY_DATA_SQL = f"""
+SELECT {_COLS} FROM {_VALID}
+WHERE fund = 'KESTREL' AND time >= TIMESTAMPTZ '2026-02-10 00:00:00+00' AND time < TIMESTAMPTZ '2026-02-11 00:00:00+00'
+ORDER BY time DESC
+"""
+
+SNAPSHOT_LATEST_SQL = f"""
+SELECT {_COLS} FROM {_VALID} WHERE fund = 'KESTREL'
+  AND time = (SELECT max(time) FROM {_VALID} WHERE fund = 'KESTREL' AND {_WINDOW})
+"""
+
+SNAPSHOT_EARLIEST_SQL = f"""
+SELECT {_COLS} FROM {_VALID} WHERE fund = 'KESTREL'
+  AND time = (SELECT min(time) FROM {_VALID} WHERE fund = 'KESTREL' AND {_WINDOW})
+"""
+
+EXACT_SNAPSHOT_SQL = f"""
+SELECT {_COLS} FROM {_VALID} WHERE fund = 'KESTREL'
+  AND time = (SELECT min(time) FROM {_VALID} WHERE fund = 'KESTREL')
+"""
+
+ONE_STRIKE_SERIES_SQL = f"""
+SELECT {_COLS} FROM {_VALID}
+WHERE fund = 'KESTREL' AND expiry_date = DATE '2026-03-20' AND strike = CAST(105 AS FLOAT)
+ORDER BY time DESC
+"""
+
+EXPIRY_SERIES_SQL = f"""
+SELECT {_COLS} FROM {_VALID} WHERE fund = 'KESTREL' AND expiry_date = DATE '2026-03-20' ORDER BY time DESC
+"""
+
+MONEYNESS_RANGE_SERIES_SQL = f"""
+SELECT {_COLS} FROM {_VALID}
+WHERE fund = 'KESTREL' AND basevol_moneyness BETWEEN CAST(2 AS FLOAT) AND CAST(4 AS FLOAT)
+  AND vola_time_to_expiry BETWEEN CAST(0 AS FLOAT) AND CAST(0.001 AS FLOAT)
+ORDER BY time DESC
+"""
+
+SNAPSHOT_LATEST_ALL_FUNDS_SQL = f"""
+SELECT {_COLS} FROM {_VALID} v
+WHERE time = (SELECT max(time) FROM {_VALID} w WHERE w.fund = v.fund AND {_WINDOW}) AND {_WINDOW}
+"""
+
+SNAPSHOT_ASOF_SQL = f"""
+SELECT {_COLS} FROM {_VALID} v
+WHERE time = (SELECT max(time) FROM {_VALID} w
+              WHERE w.fund = v.fund AND w.time <= TIMESTAMPTZ '2026-03-02 18:07:00+00')
+"""
+
+TERM_STRUCTURE_LATEST_SQL = f"""
+SELECT time, fund, expiry_date, expiry_time, expiry_cycle,
+       max(additional_event_variance) AS additional_event_variance, max(forward) AS forward,
+       max(base_price) AS base_price, max(rho) AS rho, max(time_to_expiry) AS time_to_expiry,
+       max(vola_time_to_expiry) AS vola_time_to_expiry, max(base_volatility) AS base_volatility
+FROM {_VALID} WHERE fund = 'KESTREL'
+  AND time = (SELECT max(time) FROM {_VALID} WHERE fund = 'KESTREL' AND {_WINDOW})
+GROUP BY 1, 2, 3, 4, 5
+"""
+
+OPEN_DATA_DAILY_SQL = f"""
+SELECT bucket, {_COLS} FROM (
+  SELECT {_UTC_DAY} AS bucket, *,
+         row_number() OVER (PARTITION BY {_UTC_DAY}, {_CONTRACT} ORDER BY time) AS rn
+  FROM {_VALID} WHERE fund = 'KESTREL'
+    AND time BETWEEN TIMESTAMPTZ '2026-03-02 00:00:00+00' AND TIMESTAMPTZ '2026-03-06 00:00:00+00') WHERE rn = 1
+"""
+
+STRIKE_OPEN_HISTORY_SQL = f"""
+SELECT bucket, {_COLS} FROM (
+  SELECT {_UTC_DAY} AS bucket, *,
+         row_number() OVER (PARTITION BY {_UTC_DAY}, {_CONTRACT} ORDER BY time) AS rn
+  FROM {_VALID} WHERE fund = 'KESTREL' AND expiry_date = DATE '2026-03-20' AND strike = CAST(105 AS FLOAT))
+WHERE rn = 1
+"""
+
+NEXT_FRIDAY_SQL = """
+SELECT DISTINCT start_date, CAST(start_date + CAST((11 - isodow(start_date)) % 7 + 1 AS INTEGER) AS DATE) AS next_friday
+FROM load_requests WHERE start_date IS NOT NULL
+"""
+
+LATEST_QUOTES_SQL = """
+SELECT quote_id, fund, time, base_price, received_at, versions FROM (
+  SELECT *, count(*) OVER (PARTITION BY fund, time) AS versions,
+         row_number() OVER (PARTITION BY fund, time ORDER BY received_at DESC, quote_id DESC) AS rn
+  FROM underlying_quotes) WHERE rn = 1
+"""
+
+DUPLICATE_TICKS_SQL = f"""
+SELECT time, {_CONTRACT}, sum(n) AS copies, count(*) AS versions FROM (
+  SELECT {_COLS}, count(*) AS n FROM {_VALID} GROUP BY ALL)
+GROUP BY time, {_CONTRACT} HAVING sum(n) > 1
+"""
+
+SNAPSHOT_COMPLETENESS_SQL = f"""
+WITH s AS (
+  SELECT fund, time, count(*) AS contracts FROM (
+    SELECT DISTINCT fund, time, expiry_date, expiry_time, expiry_cycle, contract_type, option_kind, strike
+    FROM {_VALID}) GROUP BY 1, 2),
+e AS (SELECT fund, max(contracts) AS expected FROM s GROUP BY 1)
+SELECT s.fund, s.time, s.contracts, e.expected FROM s JOIN e USING (fund) WHERE s.contracts < e.expected
+"""
+
+FUND_DAY_SUMMARY_SQL = f"""
+WITH t AS (
+  SELECT *, CAST({_UTC_DAY} AS DATE) AS day,
+         ({" AND ".join(f"{c} IS NOT NULL" for c in conform.TABLE_COLUMNS)} AND option_kind IN ('call', 'put')) AS ok
+  FROM pricing_ticks),
+v AS (SELECT * FROM t WHERE ok)
+SELECT c.fund, c.day, c.rows, c.valid_rows, c.rows - c.valid_rows AS invalid_rows,
+       coalesce(s.snapshots, 0) AS snapshots, coalesce(k.contracts, 0) AS contracts,
+       c.valid_rows - coalesce(d.distinct_rows, 0) AS repeated_rows
+FROM (SELECT fund, day, count(*) AS rows, sum(CASE WHEN ok THEN 1 ELSE 0 END) AS valid_rows FROM t GROUP BY 1, 2) c
+LEFT JOIN (SELECT fund, day, count(DISTINCT time) AS snapshots FROM v GROUP BY 1, 2) s USING (fund, day)
+LEFT JOIN (SELECT fund, day, count(*) AS contracts FROM (
+    SELECT DISTINCT fund, day, expiry_date, expiry_time, expiry_cycle, contract_type, option_kind, strike FROM v)
+    GROUP BY 1, 2) k USING (fund, day)
+LEFT JOIN (SELECT fund, day, count(*) AS distinct_rows FROM (SELECT DISTINCT {_COLS}, day FROM v) GROUP BY 1, 2) d
+  USING (fund, day)
+"""
+
+PRICING_SCAN_SQL = f"SELECT {_COLS} FROM pricing_ticks"
+
+CONFORM_PRICING_SQL = conform.VALID_PRICING_SQL
