@@ -409,3 +409,24 @@ LEFT JOIN (SELECT fund, day, count(*) AS distinct_rows FROM (SELECT DISTINCT {_C
 PRICING_SCAN_SQL = f"SELECT {_COLS} FROM pricing_ticks"
 
 CONFORM_PRICING_SQL = conform.VALID_PRICING_SQL
+
+
+# ---- caller-supplied SQL ---------------------------------------------------------
+
+# A parameterised lookup used when no SQL is supplied: one fund's ticks in a half-open range.
+DEFAULT_PARAM_SQL = (
+    "SELECT * FROM pricing_ticks WHERE fund = :fund AND time >= :start AND time < :end ORDER BY time DESC"
+)
+
+
+def param_query(spark: SparkSession, data_dir: str, sql: str = DEFAULT_PARAM_SQL, args: dict | None = None,
+                view: str = "pricing_ticks") -> DataFrame:
+    """Run caller SQL over the valid ticks, exposed as a temporary view, with named parameters.
+
+    Values are bound by Spark as typed literals through ``:name`` markers,
+    never pasted into the SQL text.
+    """
+    if args is None:
+        args = {"fund": HOT_FUND, "start": SNAPSHOT_START, "end": SNAPSHOT_END}
+    valid_ticks(spark, data_dir).createOrReplaceTempView(view)
+    return spark.sql(sql, args=args)

@@ -88,3 +88,14 @@ def test_results_do_not_change_with_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert base == other
+
+
+def test_param_query_binds_values_not_text(spark, sf001):
+    from chainlake.plans import batch
+
+    hostile = "KESTREL' OR '1'='1"  # made up for the test: a value that would break pasted SQL
+    assert batch.param_query(spark, sf001, args={"fund": hostile, "start": dt.datetime(2020, 1, 1, tzinfo=UTC),
+                                                 "end": dt.datetime(2030, 1, 1, tzinfo=UTC)}).count() == 0
+    got = batch.param_query(spark, sf001, args={"fund": "KESTREL", "start": dt.datetime(2020, 1, 1, tzinfo=UTC),
+                                                "end": dt.datetime(2030, 1, 1, tzinfo=UTC)})
+    assert got.count() == batch.valid_ticks(spark, sf001).where(F.col("fund") == "KESTREL").count()
