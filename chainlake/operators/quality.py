@@ -92,7 +92,9 @@ def missing_snapshots(ticks: DataFrame, zone: str = DEFAULT_ZONE, session_open:
     expected = days.select("fund", "trade_date", F.explode(offsets).alias("offset")).select(
         "fund", "trade_date", wall_instant(date_micros("trade_date") + open_us + F.col("offset"), zone).alias("time")
     )
-    return expected.join(instants.select("fund", "time"), ["fund", "time"], "left_anti")
+    return expected.join(instants.select("fund", "time"), ["fund", "time"], "left_anti").select(
+        "fund", "trade_date", "time"
+    )
 
 
 def _clock(hm: str) -> int:

@@ -99,3 +99,16 @@ def test_param_query_binds_values_not_text(spark, sf001):
     got = batch.param_query(spark, sf001, args={"fund": "KESTREL", "start": dt.datetime(2020, 1, 1, tzinfo=UTC),
                                                 "end": dt.datetime(2030, 1, 1, tzinfo=UTC)})
     assert got.count() == batch.valid_ticks(spark, sf001).where(F.col("fund") == "KESTREL").count()
+
+
+def test_missing_snapshots_on_a_regular_grid(spark):
+    from chainlake.operators import quality
+    from tests.boundary import tick
+    from chainlake.schema import pricing_schema
+
+    # Ticks at 08:30, 09:30 and 11:30 Chicago (UTC - 6 in January): an hourly cadence.
+    times = [dt.datetime(2023, 1, 3, h, 30, tzinfo=UTC) for h in (14, 15, 17)]
+    df = spark.createDataFrame([tick("A", t, 100.0, "call", 1.0, 1.0) for t in times], pricing_schema())
+    got = sorted(r["time"].replace(tzinfo=None) for r in quality.missing_snapshots(df).collect())
+    assert got == [dt.datetime(2023, 1, 3, h, 30) for h in (16, 18, 19, 20)]
+    assert quality.missing_snapshots(df).columns == ["fund", "trade_date", "time"]
