@@ -126,7 +126,7 @@ class RollupStore:
         if days:
             out = out.persist(StorageLevel.MEMORY_AND_DISK)
         writer = (
-            out.repartition(PARTITION).sortWithinPartitions(PARTITION, "bucket")
+            out.hint("rebalance", PARTITION).sortWithinPartitions(PARTITION, "bucket")
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION)
         )
         if compression:

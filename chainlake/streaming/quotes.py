@@ -48,7 +48,7 @@ class QuoteTable:
                 stored = self.spark.read.parquet(self.path).where(F.col("day").isin(days))
                 candidates = stored.unionByName(incoming)
             merged = newest(candidates.drop("day")).withColumn("day", utc_date("time"))
-            (merged.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            (merged.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("day").parquet(self.path))
         incoming.unpersist()
 

@@ -126,7 +126,7 @@ class StreamingRollup:
         partial.unpersist()
 
     def _write(self, rows: DataFrame) -> None:
-        (rows.repartition(PARTITION).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (rows.hint("rebalance", PARTITION).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(PARTITION).parquet(self.store_path))
 
 
