@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from chainlake.functions.calendar import date_range, expiry_fridays, is_federal_holiday, is_trading_day, is_weekend
 from chainlake.functions.timecols import SECOND_MICROS, clock_seconds, date_micros, wall_instant
-from chainlake.operators.requests import with_checks
+from chainlake.operators.requests import checked_requests
 
 
 def _as_date(value) -> dt.date:
@@ -36,7 +36,7 @@ def session_grid(requests: DataFrame) -> DataFrame:
     Local times open, open + freq, ... up to close (both ends when on the
     grid) are turned into instants in the request's zone.
     """
-    valid = with_checks(requests).where(F.col("valid"))
+    valid = checked_requests(requests).where(F.col("valid"))
     days = valid.select(
         "request_id", "tz", "session_open", "session_close", "freq_minutes",
         F.explode(date_range("start_date", "end_date")).alias("trade_date"),

@@ -33,7 +33,7 @@ def failed_check() -> Column:
     )
 
 
-def with_checks(requests: DataFrame) -> DataFrame:
+def checked_requests(requests: DataFrame) -> DataFrame:
     """Requests with ``reason`` (first failing rule) and ``valid``."""
     return requests.withColumn("reason", failed_check()).withColumn("valid", F.col("reason").isNull())
 
@@ -46,7 +46,7 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     """
     w = Window.partitionBy(*REQUEST_FIELDS).orderBy("requested_at", "request_id")
     first = F.first("request_id").over(w)
-    checked = with_checks(requests).withColumn("first_id", first)
+    checked = checked_requests(requests).withColumn("first_id", first)
     return checked.select(
         "request_id", "valid", "reason",
         F.when(F.col("first_id") != F.col("request_id"), F.col("first_id")).alias("duplicate_of"),
@@ -55,7 +55,7 @@ def validate_requests(requests: DataFrame) -> DataFrame:
 
 def row_estimate(requests: DataFrame) -> DataFrame:
     """Expected chain rows of each valid request: days x ticks x expiries x strikes x 2."""
-    valid = with_checks(requests).where(F.col("valid"))
+    valid = checked_requests(requests).where(F.col("valid"))
     days = F.size(F.filter(date_range("start_date", "end_date"), lambda d: is_trading_day(d)))
     minutes = (clock_seconds("session_close") - clock_seconds("session_open")) / 60
     ticks = F.floor(minutes / F.col("freq_minutes")) + 1
