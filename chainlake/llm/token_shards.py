@@ -105,13 +105,16 @@ class WaveletMatrix:
         return np.sort(at)
 
     def decode(self) -> np.ndarray:
-        """All ids in order."""
-        return self.access(np.arange(self.length))
-
-
-@lru_cache(maxsize=1)
-def _tokenizer(definition: str) -> Tokenizer:
-    return Tokenizer.from_str(definition)
+        """All ids in order, by undoing the partition of one plane after another."""
+        ids = np.zeros(self.length, np.uint32)
+        for i in reversed(range(len(self.planes))):
+            bit = np.unpackbits(self.planes[i].view(np.uint8), count=self.length, bitorder="little").view(bool)
+            zeros = int(self.zeros[i])
+            above = np.empty_like(ids)
+            above[~bit] = ids[:zeros]
+            above[bit] = ids[zeros:] | np.uint32(1 << (len(self.planes) - 1 - i))
+            ids = above
+        return ids
 
 
 class TextEncoder:
@@ -122,7 +125,7 @@ class TextEncoder:
     The cache starts anew when it is full, so its memory is bounded.
     """
 
-    def __init__(self, tokenizer: Tokenizer, cache_words: int = 400_000) -> None:
+    def __init__(self, tokenizer: Tokenizer, cache_words: int = 600_000) -> None:
         self.tokenizer = tokenizer
         self.cache_words = cache_words
         self.known: dict[bytes, bytes] = {}
@@ -140,9 +143,15 @@ class TextEncoder:
         return b"".join(map(self.known.__getitem__, words))
 
 
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> TextEncoder:
+    """One encoder per Python worker, so that its cache serves all tasks of the worker."""
+    return TextEncoder(Tokenizer.from_str(definition))
+
+
 def _encode(definition: str, end_id: int) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
-        encoder = TextEncoder(_tokenizer(definition))
+        encoder = _encoder(definition)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             ids = [encoder.encode(text or "") + end for text in batch.text]
@@ -192,7 +201,8 @@ def write_shards(documents: DataFrame, tokenizer_json: str, end_id: int, shard_t
     tokenizer must drop white space (see :class:`TextEncoder`).
     """
     work = Workspace(documents.sparkSession, "token-shards")
-    bits = max(_tokenizer(tokenizer_json).get_vocab_size(with_added_tokens=True) - 1, end_id, 1).bit_length()
+    vocabulary = Tokenizer.from_str(tokenizer_json).get_vocab_size(with_added_tokens=True)
+    bits = max(vocabulary - 1, end_id, 1).bit_length()
     encoded = documents.select("doc_id", "text").mapInPandas(
         _encode(tokenizer_json, end_id), "doc_id long, n_tokens long, tie long, ids binary")
     encoded = work.save("encoded", encoded)
