@@ -34,6 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainlake.llm.components import components
+from chainlake.llm.row_keys import row_key
 from chainlake.llm.shingles import shingle_set
 from chainlake.llm.workspace import Workspace
 
@@ -64,9 +65,9 @@ def _profile(batches: Batches) -> Batches:
             if key not in seen:
                 seen.add(key)
                 np.add.at(counts, (found % COUNT_BINS).astype(np.int64), 1)
-        yield pd.DataFrame({"doc_id": batch.doc_id, "class": keys, "n_shingles": sizes, "bin": None, "count": None})
+        yield pd.DataFrame({"doc_id": batch.doc_id, "row_key": batch.row_key, "class": keys, "n_shingles": sizes, "bin": None, "count": None})
     used = np.flatnonzero(counts)
-    yield pd.DataFrame({"doc_id": None, "class": None, "n_shingles": None, "bin": used, "count": counts[used]})
+    yield pd.DataFrame({"doc_id": None, "row_key": None, "class": None, "n_shingles": None, "bin": used, "count": counts[used]})
 
 
 def choose_matches(costs: np.ndarray, size: int, overlap: int) -> int:
@@ -196,7 +197,7 @@ class SimilarityJoin:
     """One run of the join over ``documents(doc_id, text)``."""
 
     def __init__(self, documents: DataFrame, percent: int = 80) -> None:
-        self.documents = documents.select("doc_id", "text")
+        self.documents = documents.select("doc_id", row_key().alias("row_key"), "text")
         self.percent = percent
         self.spark = documents.sparkSession
         self.work = Workspace(self.spark, "similarity-join")
@@ -251,8 +252,8 @@ class SimilarityJoin:
         """``doc_id, n_shingles, component_id`` for every row; see :func:`similarity_components`."""
         work, spark = self.work, self.spark
         profile = work.save("profile", self.documents.mapInPandas(
-            _profile, "doc_id long, class long, n_shingles long, bin long, count long"))
-        members = profile.where("bin IS NULL").select("doc_id", "class", "n_shingles")
+            _profile, "doc_id long, row_key long, class long, n_shingles long, bin long, count long"))
+        members = profile.where("bin IS NULL").select("doc_id", "row_key", "class", "n_shingles")
         binned = profile.where("bin IS NOT NULL").groupBy("bin").agg(F.sum("count").alias("count")).toPandas()
         counts = np.zeros(COUNT_BINS, np.int64)
         counts[binned.bin.to_numpy(np.int64)] = binned["count"].to_numpy(np.int64)
@@ -287,13 +288,20 @@ class SimilarityJoin:
         labelled = members.join(labels.toDF("class", "component"), "class", "left")
         # Documents without words share one class but link with nothing.
         labelled = labelled.withColumn("component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "class")))
-        smallest = labelled.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("smallest"))
-        return labelled.join(smallest, "component", "left").select(
-            "doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"))
+        order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+        first = labelled.where("component IS NOT NULL").groupBy("component").agg(
+            F.min("doc_id").alias("smallest"), F.min(order).getField("row_key").alias("first"))
+        return labelled.join(first, "component", "left").select(
+            "doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"), "row_key",
+            (F.coalesce("first", "row_key") == F.col("row_key")).alias("is_first"))
 
 
 def similarity_components(documents: DataFrame, percent: int = 80) -> DataFrame:
-    """One row per document: ``doc_id``, the size of its shingle set and the smallest doc_id it reaches by links.
+    """One row per document: ``doc_id, n_shingles, component_id, row_key, is_first``.
+
+    ``n_shingles`` is the size of the shingle set and ``component_id`` the
+    smallest doc_id reachable by links.  ``is_first`` marks the row of that
+    doc_id (and its exact repeats), the one to keep of each group.
 
     Null and blank texts have an empty set and link with nothing.  Repeated
     rows and equal texts link with each other.  A row without a doc_id takes
