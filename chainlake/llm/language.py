@@ -10,7 +10,7 @@ codeword flags the text as ambiguous.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,11 +19,12 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chainlake.llm.batches import Batches, slices
+
 FEATURES = 1 << 13
-TRAINING_TEXTS = 500  # most training texts per language
+TRAINING_TEXTS = 400  # most training texts per language
 AMBIGUOUS_LEAD = 0.2
 UNDETERMINED = "und"
-Batches = Iterator[pd.DataFrame]
 
 _LETTER = regex.compile(r"\p{L}")
 #: ASCII characters other than letters count as spaces.
@@ -91,8 +92,8 @@ def fit(x: np.ndarray, languages: list[str], steps: int = 150, rate: float = 20.
 
 
 def _features(batches: Batches) -> Batches:
-    for batch in batches:
-        yield pd.DataFrame({"lang": batch.lang, "key": batch.key, "x": [trigram_features(t).tobytes() for t in batch.text]})
+    for batch in slices(batches, 256):
+        yield pd.DataFrame({"lang": batch.lang, "key": batch.key, "x": [trigram_features(t).astype(np.float16).tobytes() for t in batch.text]})
 
 
 def train(documents: DataFrame, per_language: int = TRAINING_TEXTS) -> LanguageModel | None:
@@ -111,26 +112,23 @@ def train(documents: DataFrame, per_language: int = TRAINING_TEXTS) -> LanguageM
         keep = keep | ((F.col("lang") == lang) & (F.col("key") < int(min(1, (per_language + 5 * math.sqrt(per_language)) / n) * (1 << 40))))
     sample = rows.where(keep).mapInPandas(_features, "lang string, key long, x binary").toPandas()
     sample = sample.sort_values(["lang", "key"]).groupby("lang").head(per_language)
-    return fit(np.stack([np.frombuffer(x, np.float32) for x in sample.x]), sample.lang.tolist())
+    return fit(np.stack([np.frombuffer(x, np.float16) for x in sample.x]).astype(np.float32), sample.lang.tolist())
 
 
 def _predict(shared, columns: list[str]) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
         model = shared.value
-        for batch in batches:
+        for batch in slices(batches, 512):
             out = batch[columns].copy()
             known = [model is not None and t is not None and bool(_LETTER.search(t)) for t in batch.text]
             out["lang_pred"], out["score"], out["ambiguous"] = UNDETERMINED, 0.0, True
-            rows = np.flatnonzero(known)
-            for at in range(0, len(rows), 512):
-                part = rows[at : at + 512]
-                best, chance = model.decode(np.stack([trigram_features(batch.text.iloc[i]) for i in part]))
+            if any(known):
+                best, chance = model.decode(np.stack([trigram_features(t) for t in batch.text[known]]))
                 ranked = np.sort(chance, axis=1)
                 lead = ranked[:, -1] - (ranked[:, -2] if chance.shape[1] > 1 else 0)
-                index = out.index[part]
-                out.loc[index, "lang_pred"] = np.array(model.languages, object)[best]
-                out.loc[index, "score"] = ranked[:, -1].astype(float)
-                out.loc[index, "ambiguous"] = lead < AMBIGUOUS_LEAD
+                out.loc[known, "lang_pred"] = np.array(model.languages, object)[best]
+                out.loc[known, "score"] = ranked[:, -1].astype(float)
+                out.loc[known, "ambiguous"] = lead < AMBIGUOUS_LEAD
             yield out
 
     return run

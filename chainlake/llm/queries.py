@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainlake.llm import decontamination, language, mixing, similarity_join, token_shards
+from chainlake.llm import decontamination, exact_dedup, language, mixing, secrets, similarity_join, token_shards, url_filter
 from chainlake.sources.tables import read_table
 
 DOCUMENT_END = 2
@@ -54,3 +54,42 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     found = decontamination.contaminated_documents(
         read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
     return found.drop("row_key")
+
+
+def _joined(spans: str) -> str:
+    """SQL for ``kind:start:end`` of all spans, comma-joined."""
+    return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+
+def span_digest(found: DataFrame, kinds: list[str]) -> DataFrame:
+    """Counts of the basic kinds, a checksum of their spans, and all spans as text."""
+    basic = "filter(spans, s -> s.kind IN ({}))".format(", ".join(f"'{k}'" for k in kinds))
+    counts = [F.expr(f"cast(size(filter(spans, s -> s.kind = '{k}')) AS bigint)").alias(f"n_{k}") for k in kinds]
+    return found.select("doc_id", *counts, F.expr(f"sha2({_joined(basic)}, 256)").alias("base_sha256"),
+                        F.expr(_joined("spans")).alias("spans"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passwords, keys and tokens found in each document."""
+    return span_digest(secrets.find_secrets(read_table(spark, data_dir, "documents")), ["assign", "access", "hex"])
+
+
+def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents with the same text, and the one of each that stays."""
+    return exact_dedup.exact_duplicates(read_table(spark, data_dir, "documents"))
+
+
+#: Host, beginning of the path, verdict.
+URL_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page may be used, by the rules for its URL."""
+    rules = spark.createDataFrame(URL_RULES, "rule_host string, rule_path string, verdict string")
+    return url_filter.judge_urls(read_table(spark, data_dir, "pages"), rules).select("page_id", "host", "path", "rule", "verdict")

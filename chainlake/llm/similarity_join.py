@@ -25,7 +25,7 @@ those of the complete link graph.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -33,6 +33,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chainlake.llm.batches import Batches, slices
 from chainlake.llm.components import components
 from chainlake.llm.row_keys import row_key
 from chainlake.llm.shingles import shingle_set
@@ -43,7 +44,6 @@ FILTER_WORDS = 1 << 18
 MAX_MATCHES = 8
 HEADS = 8
 VERIFY_COST = 32.0
-Batches = Iterator[pd.DataFrame]
 
 
 def class_key(shingles: np.ndarray) -> int:
@@ -55,8 +55,8 @@ def _profile(batches: Batches) -> Batches:
     """A row per document with its class, then the task's shingle counts by hash bin."""
     counts = np.zeros(COUNT_BINS, np.int64)
     seen: set[int] = set()
-    for batch in batches:
-        keys, sizes = [], []
+    for batch in slices(batches):
+        keys, sizes, new = [], [], [np.empty(0, np.uint64)]
         for text in batch.text:
             found = shingle_set(text)
             key = class_key(found)
@@ -64,7 +64,8 @@ def _profile(batches: Batches) -> Batches:
             sizes.append(len(found))
             if key not in seen:
                 seen.add(key)
-                np.add.at(counts, (found % COUNT_BINS).astype(np.int64), 1)
+                new.append(found)
+        counts += np.bincount((np.concatenate(new) % COUNT_BINS).astype(np.int64), minlength=COUNT_BINS)
         yield pd.DataFrame({"doc_id": batch.doc_id, "row_key": batch.row_key, "class": keys, "n_shingles": sizes, "bin": None, "count": None})
     used = np.flatnonzero(counts)
     yield pd.DataFrame({"doc_id": None, "row_key": None, "class": None, "n_shingles": None, "bin": used, "count": counts[used]})
@@ -90,7 +91,7 @@ def _prefixes(bins, percent: int) -> Callable[[Batches], Batches]:
         counts = bins.value
         usual = counts.mean()
         seen: set[int] = set()
-        for batch in batches:
+        for batch in slices(batches):
             out = []
             for text in batch.text:
                 found = shingle_set(text)
@@ -99,7 +100,7 @@ def _prefixes(bins, percent: int) -> Callable[[Batches], Batches]:
                     continue
                 seen.add(key)
                 often = counts[(found % COUNT_BINS).astype(np.int64)]
-                order = np.lexsort((found, often))
+                order = np.argsort(often, kind="stable")  # ties stay in hash order
                 size, overlap = len(found), -(-percent * len(found) // 100)
                 matches = choose_matches(np.maximum(often[order] - 2 * usual, 0) + 0.01, size, overlap)
                 tokens = found[order[: size - overlap + matches]].view(np.int64)
@@ -164,7 +165,7 @@ def _sets(wanted) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
         bits = wanted.value
         seen: set[int] = set()
-        for batch in batches:
+        for batch in slices(batches):
             keys, sets = [], []
             for text in batch.text:
                 found = shingle_set(text)
@@ -202,26 +203,24 @@ class SimilarityJoin:
         self.spark = documents.sparkSession
         self.work = Workspace(self.spark, "similarity-join")
 
-    def verified(self, name: str, pairs: DataFrame) -> DataFrame:
-        """The pairs ``(a, b)`` whose whole shingle sets are similar enough.
+    def save_sets(self, classes: DataFrame) -> None:
+        """Write the shingle sets of ``classes(class)``, the only ones that can need comparing.
 
-        A bitmap of fixed size picks the documents whose sets are needed at
-        all; false hits are removed by the joins.
+        A bitmap of fixed size picks their documents, and a few more.
         """
-        ends = pairs.select(F.col("a").alias("class")).union(pairs.select("b"))
         at = F.pmod("class", F.lit(64 * FILTER_WORDS))
-        words = ends.groupBy(F.shiftright(at, 6).alias("word")).agg(
-            F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(class, {64 * FILTER_WORDS}) & 63 AS int))")).alias("bits"))
+        bit = F.expr(f"shiftleft(1L, cast(pmod(class, {64 * FILTER_WORDS}) & 63 AS int))")
+        found = classes.groupBy(F.shiftright(at, 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toPandas()
         bits = np.zeros(FILTER_WORDS, np.uint64)
-        found = words.toPandas()
         bits[found.word.to_numpy(np.int64)] = found.bits.to_numpy(np.int64).view(np.uint64)
         shared = self.spark.sparkContext.broadcast(bits)
-        sets = self.documents.mapInPandas(_sets(shared), "class long, shingles binary")
-        sets = self.work.save(f"{name}-sets", sets.dropDuplicates(["class"]))
-        with_sets = (pairs.select("a", "b").join(sets.toDF("b", "y"), "b").join(sets.toDF("a", "x"), "a"))
-        links = self.work.save(f"{name}-verified", with_sets.mapInPandas(_linked(self.percent), "a long, b long"))
-        self.work.drop(f"{name}-sets")
-        return links
+        sets = self.documents.select("text").mapInPandas(_sets(shared), "class long, shingles binary")
+        self.sets = self.work.save("sets", sets.dropDuplicates(["class"]))
+
+    def verified(self, name: str, pairs: DataFrame) -> DataFrame:
+        """The pairs ``(a, b)`` whose whole shingle sets are similar enough."""
+        both = pairs.select("a", "b").join(self.sets.toDF("b", "y"), "b").join(self.sets.toDF("a", "x"), "a")
+        return self.work.save(f"{name}-verified", both.mapInPandas(_linked(self.percent), "a long, b long"))
 
     def across(self, pairs: DataFrame, labels: DataFrame) -> DataFrame:
         """The pairs whose classes are not yet in one component."""
@@ -266,6 +265,8 @@ class SimilarityJoin:
         pairs = work.save("pairs", shared.where("token IS NULL").groupBy("a", "b").agg(*tally))
 
         candidates = pairs.where("shared >= need")
+        long_lists = shared.where("token IS NOT NULL").select("token", F.col("a").alias("class"), F.col("b").alias("meta"))
+        self.save_sets(candidates.select(F.col("a").alias("class")).union(candidates.select("b")).union(long_lists.select("class")))
         first = candidates.groupBy("b").agg(F.max_by("a", "shared").alias("a")).select("a", "b")
         links = self.verified("first", first)
         labels = components(links, work, "first")
@@ -273,7 +274,6 @@ class SimilarityJoin:
         if not rest.isEmpty():
             links = links.union(self.verified("rest", rest))
             labels = components(links, work, "rest")
-        long_lists = shared.where("token IS NOT NULL").select("token", F.col("a").alias("class"), F.col("b").alias("meta"))
         if not long_lists.isEmpty():
             more = self.long_list_pairs(long_lists, labels).groupBy("a", "b").agg(*tally)
             known = pairs.select("a", "b", F.col("shared").alias("before"))
@@ -283,7 +283,7 @@ class SimilarityJoin:
             if not more.isEmpty():
                 links = links.union(self.verified("more", more))
                 labels = components(links, work, "more")
-        work.drop("shared", "pairs")
+        work.drop("shared", "pairs", "sets")
 
         labelled = members.join(labels.toDF("class", "component"), "class", "left")
         # Documents without words share one class but link with nothing.

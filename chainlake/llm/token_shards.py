@@ -14,7 +14,7 @@ can live in any store that Spark can reach.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -23,10 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from chainlake.llm.batches import Batches, slices
 from chainlake.llm.workspace import Workspace
 
 SHARD_TOKENS = 2_000_000
-Batches = Iterator[pd.DataFrame]
 
 
 class WaveletMatrix:
@@ -125,7 +125,7 @@ class TextEncoder:
     The cache starts anew when it is full, so its memory is bounded.
     """
 
-    def __init__(self, tokenizer: Tokenizer, cache_words: int = 600_000) -> None:
+    def __init__(self, tokenizer: Tokenizer, cache_words: int = 300_000) -> None:
         self.tokenizer = tokenizer
         self.cache_words = cache_words
         self.known: dict[bytes, bytes] = {}
@@ -133,15 +133,22 @@ class TextEncoder:
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers, with no special tokens added."""
         words = text.encode().split()
-        new = list({w for w in words if w not in self.known})
+        new = [w for w in dict.fromkeys(words) if w not in self.known]
         if new:
             if len(self.known) + len(new) > self.cache_words:
                 self.known.clear()
-                new = list(set(words))
-            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            self.known.update((w, np.array(x.ids, "<u4").tobytes()) for w, x in zip(new, encoded))
+                new = list(dict.fromkeys(words))
+            self._learn([w.decode() for w in new], new)
         return b"".join(map(self.known.__getitem__, words))
 
+    def _learn(self, words: list[str], keys: list[bytes]) -> None:
+        """Encode all words in one text, which is much faster than one by one, and split the ids at the words."""
+        encoded = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        starts = np.cumsum([0] + [len(w) + 1 for w in words])
+        cuts = np.searchsorted(np.fromiter((at for at, _ in encoded.offsets), np.int64, len(encoded.ids)), starts)
+        ids, cuts = np.array(encoded.ids, "<u4").tobytes(), (4 * cuts).tolist()
+        self.known.update(zip(keys, (ids[a:b] for a, b in zip(cuts, cuts[1:]))))
+
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> TextEncoder:
@@ -153,7 +160,7 @@ def _encode(definition: str, end_id: int) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
         encoder = _encoder(definition)
         end = np.array([end_id], "<u4").tobytes()
-        for batch in batches:
+        for batch in slices(batches):
             ids = [encoder.encode(text or "") + end for text in batch.text]
             yield pd.DataFrame({"doc_id": batch.doc_id, "n_tokens": [len(x) // 4 for x in ids],
                                 "tie": [zlib.crc32(x) for x in ids], "ids": ids})
