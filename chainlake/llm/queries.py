@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainlake.llm import decontamination, exact_dedup, language, mixing, secrets, similarity_join, token_shards, url_filter
+from chainlake.llm import decontamination, exact_dedup, language, main_text, mixing, personal_data, secrets, similarity_join, token_shards, url_filter
 from chainlake.sources.tables import read_table
 
 DOCUMENT_END = 2
@@ -61,11 +61,14 @@ def _joined(spans: str) -> str:
     return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
 
 
-def span_digest(found: DataFrame, kinds: list[str]) -> DataFrame:
-    """Counts of the basic kinds, a checksum of their spans, and all spans as text."""
-    basic = "filter(spans, s -> s.kind IN ({}))".format(", ".join(f"'{k}'" for k in kinds))
-    counts = [F.expr(f"cast(size(filter(spans, s -> s.kind = '{k}')) AS bigint)").alias(f"n_{k}") for k in kinds]
-    return found.select("doc_id", *counts, F.expr(f"sha2({_joined(basic)}, 256)").alias("base_sha256"),
+def span_digest(found: DataFrame, kinds: list[str], basic: str = "true") -> DataFrame:
+    """Counts of the basic spans by kind, a checksum of them, and all spans as text.
+
+    Basic spans are of one of ``kinds`` and meet the condition ``basic`` on the span ``s``.
+    """
+    chosen = "filter(spans, s -> s.kind IN ({}) AND {})".format(", ".join(f"'{k}'" for k in kinds), basic)
+    counts = [F.expr(f"cast(size(filter({chosen}, s -> s.kind = '{k}')) AS bigint)").alias(f"n_{k}") for k in kinds]
+    return found.select("doc_id", *counts, F.expr(f"sha2({_joined(chosen)}, 256)").alias("base_sha256"),
                         F.expr(_joined("spans")).alias("spans"))
 
 
@@ -93,3 +96,16 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page may be used, by the rules for its URL."""
     rules = spark.createDataFrame(URL_RULES, "rule_host string, rule_path string, verdict string")
     return url_filter.judge_urls(read_table(spark, data_dir, "pages"), rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """E-mail and IP addresses, card and phone numbers found in each document."""
+    found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
+    return span_digest(found, ["email", "ip", "card", "phone"], "NOT s.learned")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = read_table(spark, data_dir, "pages")
+    found = main_text.extract_main_text(pages, main_text.train(pages))
+    return found.withColumn("n_chars", F.char_length("text").cast("long"))
