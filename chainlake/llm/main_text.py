@@ -26,10 +26,11 @@ from pyspark.sql import functions as F
 from chainlake.llm.batches import Batches, slices
 from chainlake.llm.lstm import Labeller
 
-PATH_BINS, WORD_BINS, MEASURES = 384, 32, 5
+#: Every name above a block sets three of the path bins, so that no two names look the same.
+PATH_BINS, WORD_BINS, MEASURES = 512, 32, 5
 TEXT_SAMPLE = 300  # pages whose words fill the training pages
-TRAINING_PAGES = 1000
-EPOCHS = 20
+TRAINING_PAGES = 700
+EPOCHS = 12
 
 BLOCK_TAGS = frozenset("""address article aside blockquote body button caption center dd details dialog div dl dt fieldset figcaption
     figure footer form h1 h2 h3 h4 h5 h6 head header hr html label legend li main menu nav ol option p pre section select summary
@@ -90,15 +91,15 @@ def leaf_blocks(page: str | None) -> list[Block]:
 
 
 @lru_cache(maxsize=100_000)
-def _bin(word: str, bins: int) -> int:
-    return xxhash.xxh3_64_intdigest(word) % bins
+def _path_bins(name: str) -> list[int]:
+    return [xxhash.xxh3_64_intdigest(name, seed) % PATH_BINS for seed in range(3)]
 
 
 def features(blocks: list[Block]) -> np.ndarray:
     out = np.zeros((len(blocks), PATH_BINS + WORD_BINS + MEASURES), np.float32)
     for i, block in enumerate(blocks):
         for name in block.path:
-            out[i, _bin(name, PATH_BINS)] = 1
+            out[i, _path_bins(name)] = 1
         words = block.text.lower().split()
         share = 1 / np.sqrt(len(words))
         for word in words:
@@ -147,7 +148,7 @@ def training_page(rng: random.Random, words: list[str]) -> tuple[str, list[int]]
 
     before = "".join(part(k) for k in ("menu", "notice", "advert", "side") if rng.random() < 0.6)
     body = ""
-    for i in range(rng.randint(1, 12)):
+    for i in range(rng.randint(1, 12) if rng.random() < 0.7 else rng.randint(12, 70)):
         if i and rng.random() < 0.08:
             body += part(rng.choice(["advert", "side", "form", "notice"]))
         labels.append(1)
