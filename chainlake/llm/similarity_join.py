@@ -15,7 +15,8 @@ the smaller ``l`` of its two classes.
 A shingle shared by very many classes never expands into all their pairs:
 
 1. The first ``HEADS`` classes of a posting list are paired with the whole
-   list, which covers short lists completely.
+   list, which covers short lists completely.  Lists begin with the classes
+   that have the fewest shingles of their own: the likely originals of copies.
 2. Verified links contract classes into components.
 3. Long lists are completed only between different components.
 
@@ -40,7 +41,10 @@ from chainlake.llm.shingles import shingle_set
 from chainlake.llm.workspace import Workspace
 
 COUNT_BINS = 1 << 18
+BITMAP_BITS = 1024
+COUNTED_TOGETHER = 4_000_000
 FILTER_WORDS = 1 << 18
+SIZE_MASK = (1 << 31) - 1
 MAX_MATCHES = 8
 HEADS = 8
 VERIFY_COST = 32.0
@@ -52,11 +56,23 @@ def class_key(shingles: np.ndarray) -> int:
 
 
 def _profile(batches: Batches) -> Batches:
-    """A row per document with its class, then the task's shingle counts by hash bin."""
+    """A row per document with its class, then counts of the shingles that repeat, by hash bin.
+
+    Shingles that stand in one class only of a task's documents are left out, so
+    that they don't hide the common ones in the bins.
+    """
     counts = np.zeros(COUNT_BINS, np.int64)
     seen: set[int] = set()
+    new: list[np.ndarray] = []
+    held = 0
+
+    def count() -> None:
+        found, often = np.unique(np.concatenate(new or [np.empty(0, np.uint64)]), return_counts=True)
+        np.add.at(counts, (found[often > 1] % COUNT_BINS).astype(np.int64), often[often > 1])
+        new.clear()
+
     for batch in slices(batches):
-        keys, sizes, new = [], [], [np.empty(0, np.uint64)]
+        keys, sizes = [], []
         for text in batch.text:
             found = shingle_set(text)
             key = class_key(found)
@@ -65,8 +81,12 @@ def _profile(batches: Batches) -> Batches:
             if key not in seen:
                 seen.add(key)
                 new.append(found)
-        counts += np.bincount((np.concatenate(new) % COUNT_BINS).astype(np.int64), minlength=COUNT_BINS)
+                held += len(found)
+        if held > COUNTED_TOGETHER:
+            count()
+            held = 0
         yield pd.DataFrame({"doc_id": batch.doc_id, "row_key": batch.row_key, "class": keys, "n_shingles": sizes, "bin": None, "count": None})
+    count()
     used = np.flatnonzero(counts)
     yield pd.DataFrame({"doc_id": None, "row_key": None, "class": None, "n_shingles": None, "bin": used, "count": counts[used]})
 
@@ -85,11 +105,16 @@ def choose_matches(costs: np.ndarray, size: int, overlap: int) -> int:
 
 
 def _prefixes(bins, percent: int) -> Callable[[Batches], Batches]:
-    """Postings ``(token, class, size, level, matches)`` of each class, once per task."""
+    """Postings ``(token, class, meta)`` of each class, once per task.
+
+    ``meta`` packs, from the highest bits down, a measure of how many shingles
+    are the class's own, its size, the match count from which the token is in
+    its prefix, and its match count.  Sorting by it puts the texts that others
+    are copies of first.
+    """
 
     def run(batches: Batches) -> Batches:
         counts = bins.value
-        usual = counts.mean()
         seen: set[int] = set()
         for batch in slices(batches):
             out = []
@@ -102,10 +127,11 @@ def _prefixes(bins, percent: int) -> Callable[[Batches], Batches]:
                 often = counts[(found % COUNT_BINS).astype(np.int64)]
                 order = np.argsort(often, kind="stable")  # ties stay in hash order
                 size, overlap = len(found), -(-percent * len(found) // 100)
-                matches = choose_matches(np.maximum(often[order] - 2 * usual, 0) + 0.01, size, overlap)
+                matches = choose_matches(often[order] + 0.01, size, overlap)
                 tokens = found[order[: size - overlap + matches]].view(np.int64)
                 level = np.maximum(np.arange(len(tokens)) - (size - overlap), 0) + 1
-                out.append((tokens, np.full(len(tokens), key), (size << 16) | (level << 8) | matches))
+                own = min(int(4000 * np.log1p(100 * np.sum(1 / (1 + often)))), 65535)
+                out.append((tokens, np.full(len(tokens), key), (own << 47) | (size << 16) | (level << 8) | matches))
             if out:
                 token, keys, meta = (np.concatenate(x) for x in zip(*out))
                 yield pd.DataFrame({"token": token, "class": keys, "meta": meta})
@@ -115,13 +141,13 @@ def _prefixes(bins, percent: int) -> Callable[[Batches], Batches]:
 
 def _fits(x: np.ndarray, y: np.ndarray, percent: int) -> np.ndarray:
     """Whether a shared shingle counts for a pair: sizes allow a link, and both prefixes for the smaller match count hold it."""
-    size_x, size_y = x >> 16, y >> 16
+    size_x, size_y = x >> 16 & SIZE_MASK, y >> 16 & SIZE_MASK
     need = np.minimum(x & 255, y & 255)
     return (100 * np.minimum(size_x, size_y) >= percent * np.maximum(size_x, size_y)) & (np.maximum(x >> 8 & 255, y >> 8 & 255) <= need)
 
 
 def _head_pairs(percent: int) -> Callable[[Batches], Batches]:
-    """Read postings sorted by token and class; pair each entry with the first ``HEADS`` of its list.
+    """Read postings sorted by token and meta; pair each entry with the first ``HEADS`` of its list.
 
     Entries beyond those heads are also returned as postings (``token`` is
     set).  Only the heads of the latest list are kept between batches.
@@ -160,13 +186,13 @@ def _head_pairs(percent: int) -> Callable[[Batches], Batches]:
 
 
 def _sets(wanted) -> Callable[[Batches], Batches]:
-    """Shingle sets of the classes whose bit is set in ``wanted``, once per task."""
+    """Shingle sets of the classes whose bit is set in ``wanted``, once per task, with a bitmap of each."""
 
     def run(batches: Batches) -> Batches:
         bits = wanted.value
         seen: set[int] = set()
         for batch in slices(batches):
-            keys, sets = [], []
+            keys, sets, maps = [], [], []
             for text in batch.text:
                 found = shingle_set(text)
                 key = class_key(found)
@@ -175,8 +201,11 @@ def _sets(wanted) -> Callable[[Batches], Batches]:
                     seen.add(key)
                     keys.append(key)
                     sets.append(found.tobytes())
+                    present = np.zeros(BITMAP_BITS, np.uint8)
+                    present[(found % BITMAP_BITS).astype(np.int64)] = 1
+                    maps.append(np.packbits(present).view(np.int64))
             if keys:
-                yield pd.DataFrame({"class": keys, "shingles": sets})
+                yield pd.DataFrame({"class": keys, "n": [len(x) // 8 for x in sets], "bitmap": maps, "shingles": sets})
 
     return run
 
@@ -214,12 +243,22 @@ class SimilarityJoin:
         bits = np.zeros(FILTER_WORDS, np.uint64)
         bits[found.word.to_numpy(np.int64)] = found.bits.to_numpy(np.int64).view(np.uint64)
         shared = self.spark.sparkContext.broadcast(bits)
-        sets = self.documents.select("text").mapInPandas(_sets(shared), "class long, shingles binary")
+        sets = self.documents.select("text").mapInPandas(_sets(shared), "class long, n int, bitmap array<long>, shingles binary")
         self.sets = self.work.save("sets", sets.dropDuplicates(["class"]))
 
     def verified(self, name: str, pairs: DataFrame) -> DataFrame:
-        """The pairs ``(a, b)`` whose whole shingle sets are similar enough."""
-        both = pairs.select("a", "b").join(self.sets.toDF("b", "y"), "b").join(self.sets.toDF("a", "x"), "a")
+        """The pairs ``(a, b)`` whose whole shingle sets are similar enough.
+
+        Every bit that only one bitmap has stands for a shingle that the other
+        set lacks.  That bounds the overlap from above and settles most
+        dissimilar pairs before whole sets are joined.
+        """
+        maps, sets = self.sets.select("class", "n", "bitmap"), self.sets.select("class", "shingles")
+        both = pairs.select("a", "b").join(maps.toDF("b", "nb", "mb"), "b").join(maps.toDF("a", "na", "ma"), "a")
+        lacking = "aggregate(zip_with({}, {}, (x, y) -> bit_count(x & ~y)), 0, (n, k) -> n + k)"
+        most = F.expr(f"least(na - {lacking.format('ma', 'mb')}, nb - {lacking.format('mb', 'ma')})")
+        possible = both.withColumn("most", most).where(f"100 * most >= {self.percent} * (na + nb - most)").select("a", "b")
+        both = possible.join(sets.toDF("b", "y"), "b").join(sets.toDF("a", "x"), "a")
         return self.work.save(f"{name}-verified", both.mapInPandas(_linked(self.percent), "a long, b long"))
 
     def across(self, pairs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -241,7 +280,7 @@ class SimilarityJoin:
         left = labelled.select("token", F.col("component").alias("ca"), F.col("class").alias("x"), F.col("meta").alias("mx"))
         right = labelled.select("token", F.col("component").alias("cb"), F.col("class").alias("y"), F.col("meta").alias("my"))
         pairs = sides.join(left, ["token", "ca"]).join(right, ["token", "cb"])
-        size_x, size_y = F.shiftright("mx", 16), F.shiftright("my", 16)
+        size_x, size_y = (F.shiftright(c, 16).bitwiseAND(SIZE_MASK) for c in ("mx", "my"))
         need = F.least(F.col("mx").bitwiseAND(255), F.col("my").bitwiseAND(255))
         level = F.greatest(F.shiftright("mx", 8).bitwiseAND(255), F.shiftright("my", 8).bitwiseAND(255))
         fits = (100 * F.least(size_x, size_y) >= self.percent * F.greatest(size_x, size_y)) & (level <= need)
@@ -259,7 +298,7 @@ class SimilarityJoin:
 
         bins = spark.sparkContext.broadcast(counts)
         postings = self.documents.mapInPandas(_prefixes(bins, self.percent), "token long, class long, meta long")
-        postings = postings.repartition("token").sortWithinPartitions("token", "class")
+        postings = postings.repartition("token").sortWithinPartitions("token", "meta", "class")
         shared = work.save("shared", postings.mapInPandas(_head_pairs(self.percent), "a long, b long, need int, token long"))
         tally = [F.count("*").alias("shared"), F.max("need").alias("need")]
         pairs = work.save("pairs", shared.where("token IS NULL").groupBy("a", "b").agg(*tally))
