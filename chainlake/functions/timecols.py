@@ -119,7 +119,8 @@ def utc_midnight(value) -> dt.datetime:
     if isinstance(value, str):
         value = dt.date.fromisoformat(value)
     if isinstance(value, dt.datetime):
-        value = value.astimezone(dt.timezone.utc).date()
+        # A naive datetime stands for its own date, whatever the machine's zone.
+        value = (value.astimezone(dt.timezone.utc) if value.tzinfo else value).date()
     return dt.datetime.combine(value, dt.time(), tzinfo=dt.timezone.utc)
 
 

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainlake.functions.calendar import date_range, expiry_fridays, is_federal_holiday, is_trading_day, is_weekend
+from chainlake.functions.calendar import date_range, expiry_fridays, is_federal_holiday, is_trading_day
 from chainlake.functions.timecols import SECOND_MICROS, clock_seconds, date_micros, wall_instant
 from chainlake.operators.requests import checked_requests
 
@@ -31,12 +31,12 @@ def trading_days(requests: DataFrame) -> DataFrame:
 
 
 def session_grid(requests: DataFrame) -> DataFrame:
-    """Session tick instants of each valid request and trading day.
+    """Session tick instants of each valid request and trading day; the number of expiries plays no part.
 
     Local times open, open + freq, ... up to close (both ends when on the
     grid) are turned into instants in the request's zone.
     """
-    valid = checked_requests(requests).where(F.col("valid"))
+    valid = checked_requests(requests).where(F.col("valid") | (F.col("reason") == "expiries"))
     days = valid.select(
         "request_id", "tz", "session_open", "session_close", "freq_minutes",
         F.explode(date_range("start_date", "end_date")).alias("trade_date"),
@@ -107,12 +107,3 @@ def exchange_trading_days(closures: DataFrame, market: str = "CENTRAL", start="2
         F.col("closure_date").alias("trade_date")
     )
     return days.join(listed, "trade_date", "left_anti")
-
-
-def trade_day_status(d: str, listed: str) -> "F.Column":
-    """First closing reason of a date: 'weekend', 'federal', 'exchange'; null when open."""
-    return (
-        F.when(is_weekend(d), "weekend")
-        .when(is_federal_holiday(d), "federal")
-        .when(F.col(listed), "exchange")
-    )

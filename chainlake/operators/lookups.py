@@ -1,9 +1,9 @@
 """Point-in-time and history lookups over a tick table.
 
 Each takes the valid ticks and returns rows in table order.  Time ranges are
-half-open ``[start, end)`` unless stated.  When the input is a stored table
-partitioned by UTC ``day``, the matching day filter is added so the scan
-prunes partitions as well as row groups.
+half-open ``[start, end)`` unless stated.  The input is a DataFrame or a stored
+``TickTable``; for the latter, the matching day and fund-bucket filters are
+added, so the scan opens only the folders that can hold the rows.
 """
 
 from __future__ import annotations
@@ -31,12 +31,20 @@ def _in_range(df: DataFrame, start: dt.datetime | None, end: dt.datetime | None,
         if start is not None:
             cond = cond & (F.col("day") >= F.lit(start.astimezone(dt.timezone.utc).date()))
         if end is not None and end < FAR_FUTURE:
-            cond = cond & (F.col("day") <= F.lit(end.astimezone(dt.timezone.utc).date()))
+            last = end if closed_end else end - dt.timedelta(microseconds=1)
+            cond = cond & (F.col("day") <= F.lit(last.astimezone(dt.timezone.utc).date()))
     return df.where(cond)
 
 
-def _fund(df: DataFrame, fund: str) -> DataFrame:
-    return df.where(F.col("fund") == F.lit(fund))
+def _rows(ticks) -> DataFrame:
+    return ticks if isinstance(ticks, DataFrame) else ticks.read(with_layout_columns=True)
+
+
+def _fund(ticks, fund: str) -> DataFrame:
+    rows = _rows(ticks).where(F.col("fund") == F.lit(fund))
+    if isinstance(ticks, DataFrame):
+        return rows
+    return rows.where(F.col("fund_bucket") == F.pmod(F.xxhash64(F.lit(fund)), F.lit(ticks.buckets)).cast("int"))
 
 
 def day_data(ticks: DataFrame, fund: str, day) -> DataFrame:
@@ -68,7 +76,7 @@ def snapshot(ticks: DataFrame, fund: str, start, end, direction: str = "desc", z
 
 def snapshot_latest_all_funds(ticks: DataFrame, start, end, zone: str = DEFAULT_ZONE) -> DataFrame:
     """For every fund with ticks in ``[start, end)``, its whole chain at its own last tick there."""
-    in_range = _in_range(ticks, to_instant(start, zone), to_instant(end, zone))
+    in_range = _in_range(_rows(ticks), to_instant(start, zone), to_instant(end, zone))
     last = in_range.groupBy("fund").agg(F.max("time").alias("time"))
     return in_range.join(last, ["fund", "time"], "left_semi").select(*TABLE_COLUMNS)
 
@@ -76,7 +84,7 @@ def snapshot_latest_all_funds(ticks: DataFrame, start, end, zone: str = DEFAULT_
 def snapshot_asof(ticks: DataFrame, ts, zone: str = DEFAULT_ZONE) -> DataFrame:
     """For every fund, the whole snapshot in force at ``ts``: its latest at or before it, however old."""
     t = to_instant(ts, zone)
-    upto = _in_range(ticks, None, t, closed_end=True)
+    upto = _in_range(_rows(ticks), None, t, closed_end=True)
     last = upto.groupBy("fund").agg(F.max("time").alias("time"))
     return upto.join(last, ["fund", "time"], "left_semi").select(*TABLE_COLUMNS)
 

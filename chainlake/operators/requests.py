@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-from zoneinfo import available_timezones
+from functools import cache
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chainlake.functions.calendar import date_range, is_trading_day
 from chainlake.functions.pricing import strike_count
 from chainlake.functions.timecols import clock_seconds
 
-# IANA zone names accepted as a session zone, compared exactly (case matters).
-ZONE_NAMES = sorted(available_timezones())
-
 # Columns that make two submissions the same request.
 REQUEST_FIELDS = [
     "fund", "start_date", "end_date", "session_open", "session_close", "freq_minutes", "tz",
@@ -21,12 +18,23 @@ REQUEST_FIELDS = [
 ]
 
 
+@cache
+def zone_names() -> list[str]:
+    """The zone names that Spark itself can resolve, compared exactly (case matters)."""
+    return sorted(SparkSession.active()._jvm.java.time.ZoneId.getAvailableZoneIds())
+
+
+def session_seconds(clock: str) -> Column:
+    """Seconds after midnight of an ``HH:mm`` text; null for anything else."""
+    return F.when(F.length(clock) == 5, clock_seconds(clock))
+
+
 def failed_check() -> Column:
     """The first failing rule of a request: freq, tz, range, session, expiries; null when valid."""
-    open_s, close_s = clock_seconds("session_open"), clock_seconds("session_close")
+    open_s, close_s = session_seconds("session_open"), session_seconds("session_close")
     return (
         F.when(F.col("freq_minutes").isNull() | (F.col("freq_minutes") <= 0), "freq")
-        .when(F.col("tz").isNull() | ~F.col("tz").isin(*ZONE_NAMES), "tz")
+        .when(F.col("tz").isNull() | ~F.col("tz").isin(*zone_names()), "tz")
         .when(F.col("end_date") < F.col("start_date"), "range")
         .when(open_s.isNull() | close_s.isNull() | (open_s > close_s), "session")
         .when(F.col("num_expiries").isNull() | (F.col("num_expiries") < 1), "expiries")

@@ -16,7 +16,9 @@ def exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.format("binaryFile").load(path).limit(1).count()
         return True
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False
 
 
@@ -39,10 +41,3 @@ def fingerprint(files: DataFrame, *keys: str) -> DataFrame:
         F.sum("bytes").alias("bytes"),
         F.bit_xor(F.xxhash64("path", "bytes", "modificationTime")).alias("fingerprint"),
     )
-
-
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder that the calling job created itself in this run."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    fs.delete(jvm_path, True)

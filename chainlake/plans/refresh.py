@@ -193,10 +193,12 @@ def _days(start: dt.datetime, end: dt.datetime) -> list[dt.date]:
 def backfill(store: RollupStore, ticks, now) -> DataFrame:
     """Fill a store with every bucket ending at or before ``now - 1 day`` (rounded down to UTC midnight)."""
     end = floor_day(_utc(now) - END_OFFSET)
+    tracked = store.kind == DAILY_OPEN_DATA and isinstance(ticks, TickTable)
+    state = _finished_fingerprints(ticks, end) if tracked else None
     rows = rollup_of(store.kind, _window(_ticks(ticks), None, end))
     store.write_days(rows, [])
-    if store.kind == DAILY_OPEN_DATA and isinstance(ticks, TickTable):
-        store.record_state(_tick_day_fingerprints(ticks).where(F.col("day") < F.lit(end.date())))
+    if tracked:
+        store.record_state(state)
     store.record("backfill", _utc(now), None, end, 0)
     return store.read()
 
@@ -216,8 +218,14 @@ def refresh_ohlc(store: RollupStore, ticks, now) -> DataFrame:
     return store.read()
 
 
-def _tick_day_fingerprints(table: TickTable) -> DataFrame:
-    return fingerprint(table.files(), "day").select("day", "fingerprint")
+def _finished_fingerprints(table: TickTable, end: dt.datetime) -> DataFrame:
+    """The state of every day before ``end`` as of this call, a row per day.
+
+    It is taken before the ticks are read: rows that arrive meanwhile change
+    their day again, so the next refresh counts them.
+    """
+    days = fingerprint(table.files(), "day").select("day", "fingerprint").where(F.col("day") < F.lit(end.date()))
+    return table.spark.createDataFrame(days.collect(), "day date, fingerprint long")
 
 
 def refresh_open_data(store: RollupStore, ticks, now) -> DataFrame:
@@ -231,9 +239,10 @@ def refresh_open_data(store: RollupStore, ticks, now) -> DataFrame:
     now = _utc(now)
     end = floor_day(now - END_OFFSET)
     if isinstance(ticks, TickTable):
-        current = _tick_day_fingerprints(ticks).where(F.col("day") < F.lit(end.date()))
-        changed = current.join(store.day_state(), ["day", "fingerprint"], "left_anti")
-        changed_days = [r[0] for r in changed.select("day").collect()]
+        current = _finished_fingerprints(ticks, end)
+        rows = current.join(store.day_state(), ["day", "fingerprint"], "left_anti").collect()
+        changed_days = [r.day for r in rows]
+        changed = ticks.spark.createDataFrame(rows, current.schema)
         known = set(r[0] for r in current.select("day").collect())
         vanished = [d for d in store.stored_days() if d < end.date() and d not in known]
         days = sorted(set(changed_days) | set(vanished))

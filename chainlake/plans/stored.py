@@ -197,4 +197,4 @@ def request_chain_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     requests.validate_requests(reqs).where(~F.col("valid")).write.mode("overwrite").parquet(f"{run}/rejected_requests")
     layout = chain.request_chain_layout(reqs)
     layout.write.mode("overwrite").partitionBy("trade_date").parquet(f"{run}/layout")
-    return spark.read.parquet(f"{run}/layout").drop("trade_date")
+    return spark.read.schema(layout.schema).parquet(f"{run}/layout").drop("trade_date")

@@ -156,4 +156,4 @@ def write_clustered(valid: DataFrame, path: str, order: str = "expiry") -> DataF
     laid_out.repartitionByRange(*keys).sortWithinPartitions(*keys).write.mode("overwrite").partitionBy(
         "day"
     ).parquet(path)
-    return spark.read.parquet(path).select(*TABLE_COLUMNS)
+    return spark.read.schema(laid_out.schema).parquet(path).select(*TABLE_COLUMNS)

@@ -10,7 +10,9 @@ batch touches are rewritten (dynamic partition overwrite):
 * OHLC bars also count rows, which is not idempotent, so each batch's
   partial bars are kept under its batch id (overwritten on replay) and the
   touched days are re-merged from all partials.  Rows older than the latest
-  instant of earlier batches minus the lateness bound are dropped.
+  instant of earlier *arrivals* minus the lateness bound are dropped.  An
+  arrival is everything one run reads, however many micro-batches that takes,
+  and it ends when the run completes, so a restarted run keeps its bound.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from chainlake.operators import rollups
 from chainlake.operators.conform import valid_rows
 from chainlake.plans.files import exists
 from chainlake.plans.table import prepare_writes
-from chainlake.schema import EXPIRY_KEY, EXPIRY_VALUES
+from chainlake.schema import EXPIRY_KEY, EXPIRY_VALUES, pricing_schema
 from chainlake.streaming.ingest import tick_stream
 
 DAILY_OHLC = "daily_ohlc"
@@ -83,21 +85,32 @@ class StreamingRollup:
         return f"{self.path}/progress"
 
     def read(self) -> DataFrame:
+        if not exists(self.spark, self.store_path):
+            # No valid row has arrived yet.
+            return _partials(self.kind, self.spark.createDataFrame([], pricing_schema())).select(*_columns(self.kind))
         return self.spark.read.parquet(self.store_path).select(*_columns(self.kind))
 
-    def _earlier_latest(self, batch_id: int):
-        """Latest counted instant of the batches before ``batch_id``, in microseconds."""
-        if not exists(self.spark, self.progress_path):
+    @property
+    def arrivals_path(self) -> str:
+        return f"{self.path}/arrivals"
+
+    def _latest(self, path: str) -> int | None:
+        if not exists(self.spark, path):
             return None
-        prog = self.spark.read.parquet(self.progress_path)
-        return prog.where(F.col("batch_id") < batch_id).agg(F.max("latest_us")).first()[0]
+        return self.spark.read.schema("latest_us long").parquet(path).agg(F.max("latest_us")).first()[0]
+
+    def complete_arrival(self) -> None:
+        """Let the rows counted so far set the lateness bound of what arrives next."""
+        latest = self._latest(self.progress_path)
+        if latest is not None:
+            self.spark.createDataFrame([(latest,)], "latest_us long").write.mode("append").parquet(self.arrivals_path)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Upsert one micro-batch: rewrite only the days it touches."""
         prepare_writes(self.spark)
         ticks = valid_rows(batch)
         if self.lateness is not None:
-            latest = self._earlier_latest(batch_id)
+            latest = self._latest(self.arrivals_path)
             if latest is not None:
                 bound = latest - int(self.lateness / dt.timedelta(microseconds=1))
                 ticks = ticks.where(F.unix_micros("time") >= F.lit(bound))
@@ -108,9 +121,7 @@ class StreamingRollup:
              .option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION, "batch_id")
              .parquet(self.partials_path))
             latest_us = ticks.agg(F.max(F.unix_micros("time"))).first()[0]
-            prior = self._earlier_latest(batch_id)
-            best = max([v for v in (latest_us, prior) if v is not None], default=None)
-            self.spark.createDataFrame([(batch_id, best)], "batch_id long, latest_us long").write.mode(
+            self.spark.createDataFrame([(batch_id, latest_us)], "batch_id long, latest_us long").write.mode(
                 "overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
                 self.progress_path)
             if days:
@@ -144,4 +155,5 @@ def run_rollup(spark: SparkSession, inbox: str, store: StreamingRollup, checkpoi
                max_files_per_trigger: int | None = None) -> DataFrame:
     """Process every file now in the inbox and return the store."""
     start_rollup(spark, inbox, store, checkpoint, max_files_per_trigger).awaitTermination()
+    store.complete_arrival()
     return store.read()
