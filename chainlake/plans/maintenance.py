@@ -10,6 +10,7 @@ while its files still carry that fingerprint.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +18,9 @@ from pyspark.sql import types as T
 
 from chainlake.functions.sizes import pretty_size
 from chainlake.functions.timecols import floor_day
+from chainlake.operators.rollups import bucket_date
 from chainlake.plans.files import exists, fingerprint
-from chainlake.plans.refresh import DAILY_OHLC, PARTITION, RollupStore, _utc
+from chainlake.plans.refresh import PARTITION, RollupStore, _utc
 from chainlake.plans.table import COMPACT_ORDER, TickTable
 
 COLD_AFTER = dt.timedelta(days=7)
@@ -52,6 +54,34 @@ def cold_days_limit(now) -> dt.date:
     return floor_day(_utc(now) - COLD_AFTER).date()
 
 
+def _compact(store: TickTable | RollupStore, column: str, limit: dt.date, rewrite: Callable[[list[dt.date]], None],
+             row_days: Callable[[], DataFrame]) -> list[dt.date]:
+    """Rewrite the days before ``limit`` whose files changed since their last compaction, and log them.
+
+    ``column`` is the store's day partition column and ``row_days`` gives the ``day`` of every stored row.
+    """
+    spark = store.spark
+
+    def stored_days() -> DataFrame:
+        return fingerprint(store.files().withColumnRenamed(column, "day"), "day")
+
+    done = compaction_log(spark, store.path).select("day", "fingerprint")
+    changed = stored_days().where(F.col("day") < F.lit(limit)).join(done, ["day", "fingerprint"], "left_anti")
+    todo = changed.select("day", "bytes").collect()
+    days = [r["day"] for r in todo]
+    if not days:
+        return []
+    rewrite(days)
+    rows = row_days().where(F.col("day").isin(days)).groupBy("day").agg(F.count(F.lit(1)).alias("rows"))
+    sizes = spark.createDataFrame([tuple(r) for r in todo], "day date, bytes_before long")
+    entry = sizes.join(stored_days(), "day").join(rows, "day", "left").select(
+        "day", F.coalesce("rows", F.lit(0).cast("long")).alias("rows"), "bytes_before",
+        F.col("bytes").alias("bytes_after"), "fingerprint", F.current_timestamp().alias("compacted_at"),
+    )
+    entry.write.mode("append").parquet(_log_path(store.path))
+    return days
+
+
 def compact_cold(table: TickTable, now, ohlc_store: RollupStore | None = None) -> DataFrame:
     """Rewrite tick days ending by ``now - 7 days``; return one log row per rewritten day.
 
@@ -59,32 +89,13 @@ def compact_cold(table: TickTable, now, ohlc_store: RollupStore | None = None) -
     with the same ``now`` rewrites nothing.  Stored daily OHLC bars older than
     seven days are compacted the same way when a store is given.
     """
-    spark = table.spark
     limit = cold_days_limit(now)
-    before = fingerprint(table.files(), "day").where(F.col("day") < F.lit(limit))
-    done = compaction_log(spark, table.path).select("day", "fingerprint")
-    todo = before.join(done, ["day", "fingerprint"], "left_anti").select(
-        "day", F.col("bytes").alias("bytes_before")
-    ).collect()
-    days = [r["day"] for r in todo]
-    if days:
-        table.rewrite_days(days, COMPACT_ORDER)
-        after = fingerprint(table.files(), "day").where(F.col("day").isin(days))
-        rows = table.read(with_layout_columns=True).where(F.col("day").isin(days)).groupBy("day").agg(
-            F.count(F.lit(1)).alias("rows")
-        )
-        sizes = spark.createDataFrame([(r["day"], r["bytes_before"]) for r in todo], "day date, bytes_before long")
-        entry = sizes.join(after, "day").join(rows, "day").select(
-            "day", "rows", "bytes_before", F.col("bytes").alias("bytes_after"), "fingerprint",
-            F.current_timestamp().alias("compacted_at"),
-        )
-        entry.write.mode("append").parquet(_log_path(table.path))
-    if ohlc_store is not None and ohlc_store.kind == DAILY_OHLC and exists(spark, ohlc_store.path):
-        cold = [d for d in ohlc_store.stored_days() if d < limit]
-        if cold:
-            bars = ohlc_store.read().where(F.col("bucket") < F.lit(dt.datetime.combine(limit, dt.time(), dt.timezone.utc)))
-            ohlc_store.write_days(bars, [], compression="zstd")
-    log = compaction_log(spark, table.path)
+    days = _compact(table, "day", limit, lambda days: table.rewrite_days(days, COMPACT_ORDER),
+                    lambda: table.read(with_layout_columns=True).select("day"))
+    if ohlc_store is not None and ohlc_store.exists():
+        _compact(ohlc_store, PARTITION, limit, lambda days: ohlc_store.write_days(ohlc_store.read(days), [], compression="zstd"),
+                 lambda: ohlc_store.read().select(bucket_date().alias("day")))
+    log = compaction_log(table.spark, table.path)
     return log.where(F.col("day").isin(days)).select("day", "rows", "bytes_before", "bytes_after")
 
 

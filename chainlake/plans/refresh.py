@@ -107,12 +107,14 @@ class RollupStore:
     def files(self) -> DataFrame:
         return data_files(self.spark, self.path)
 
-    def read(self) -> DataFrame:
+    def read(self, days: list[dt.date] | None = None) -> DataFrame:
+        """Stored rows, of the given day partitions only when ``days`` is set."""
         cols = rollup_columns(self.kind)
         if not exists(self.spark, self.path):
             return self.spark.createDataFrame([], _rollup_schema(self.kind)).select(*cols)
         schema = T.StructType(_rollup_schema(self.kind).fields + [T.StructField(PARTITION, T.DateType())])
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(self.path).select(*cols)
+        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(self.path)
+        return (rows if days is None else rows.where(F.col(PARTITION).isin(days))).select(*cols)
 
     def stored_days(self) -> list[dt.date]:
         if not exists(self.spark, self.path):
@@ -126,7 +128,7 @@ class RollupStore:
         if days:
             out = out.persist(StorageLevel.MEMORY_AND_DISK)
         writer = (
-            out.hint("rebalance", PARTITION).sortWithinPartitions(PARTITION, "bucket")
+            out.hint("rebalance", PARTITION).sortWithinPartitions(PARTITION, "fund", "bucket")
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION)
         )
         if compression:

@@ -27,12 +27,13 @@ def default_now(spark: SparkSession, data_dir: str) -> dt.datetime:
     return latest_valid_time(read_ticks(spark, data_dir))
 
 
-def _loaded_table(spark: SparkSession, data_dir: str, run: str) -> TickTable:
-    """A stored tick table holding the valid rows of ``pricing_ticks``; rejects go to the quarantine."""
-    valid, rejected = conform.conform(read_ticks(spark, data_dir))
+def _loaded_table(spark: SparkSession, data_dir: str, run: str, path: str | None = None) -> TickTable:
+    """The valid rows of ``pricing_ticks`` in the stored table at ``path`` (default: a new one); rejects go to the quarantine."""
+    ticks = read_ticks(spark, data_dir)
+    valid, rejected = conform.conform(ticks)
     rejected.write.mode("append").parquet(f"{run}/quarantine")
-    table = TickTable(spark, f"{run}/pricing")
-    table.load_days(valid)
+    table = TickTable(spark, path or f"{run}/pricing")
+    table.load_days(valid, delivered=ticks)
     return table
 
 
@@ -42,10 +43,13 @@ def _late(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
     return valid
 
 
-def load_pricing_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load ``pricing_ticks`` into a stored table by (UTC day, fund) slice; rejects are quarantined."""
+def load_pricing_days(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Load ``pricing_ticks`` into a stored table by (UTC day, fund) slice; rejects are quarantined.
+
+    ``table_path`` names a standing table to load into; by default a new one is made.
+    """
     run = new_run_folder(spark, "load")
-    return _loaded_table(spark, data_dir, run).read()
+    return _loaded_table(spark, data_dir, run, table_path).read()
 
 
 def bulk_append(spark: SparkSession, data_dir: str) -> DataFrame:

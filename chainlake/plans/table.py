@@ -102,8 +102,12 @@ class TickTable:
         """Add rows as new files in their day partitions; existing files are left as they are."""
         self._write(with_layout(valid.select(*TABLE_COLUMNS), self.buckets), "append")
 
-    def load_days(self, valid: DataFrame) -> None:
-        """Replace every (UTC day, fund) slice present in ``valid``; other slices stay unchanged.
+    def load_days(self, valid: DataFrame, delivered: DataFrame | None = None) -> None:
+        """Replace every (UTC day, fund) slice of a delivery; other slices stay unchanged.
+
+        ``delivered`` holds all rows of the delivery, rejected ones included,
+        and defaults to ``valid``.  A slice whose rows were all rejected ends
+        up empty.  Rows without a time or fund belong to no slice.
 
         Only the touched (day, bucket) partitions are read back: the rows of
         other funds in them are carried along and the partitions are
@@ -114,12 +118,24 @@ class TickTable:
         if not self.exists():
             self._write(incoming, "overwrite")
             return
-        days = [r[0] for r in incoming.select("day").distinct().collect()]
-        touched = incoming.select(*LAYOUT_COLUMNS).distinct()
-        slices = incoming.select("day", "fund").distinct()
+        rows = (valid if delivered is None else delivered).select("time", "fund").dropna()
+        slices = with_layout(rows, self.buckets).select(*LAYOUT_COLUMNS, "fund").distinct().persist()
+        touched = slices.select(*LAYOUT_COLUMNS).distinct()
+        days = [r[0] for r in touched.select("day").distinct().collect()]
         existing = self.read(with_layout_columns=True).where(F.col("day").isin(days))
         kept = existing.join(touched, LAYOUT_COLUMNS, "left_semi").join(slices, ["day", "fund"], "left_anti")
+        old_files = self.files().join(touched, LAYOUT_COLUMNS, "left_semi").select("path").collect()
         self._write(kept.unionByName(incoming), "overwrite")
+        slices.unpersist()
+        self._empty_partitions([r[0] for r in old_files])
+
+    def _empty_partitions(self, old_files: list[str]) -> None:
+        """Empty the partitions that still hold one of ``old_files``: a dynamic overwrite skips partitions without rows."""
+        old = set(old_files)
+        listed = self.files().select("path", *LAYOUT_COLUMNS).collect()
+        empty = self.spark.createDataFrame([], stored_schema()).select(*TABLE_COLUMNS)
+        for day, bucket in sorted({(r["day"], r["fund_bucket"]) for r in listed if r["path"] in old}):
+            empty.write.mode("overwrite").parquet(f"{self.path}/day={day.isoformat()}/fund_bucket={bucket}")
 
     def rewrite_days(self, days: list[dt.date], order: list[str], compression: str = "zstd") -> None:
         """Rewrite whole day partitions sorted by ``order``; the multiset of rows is unchanged.

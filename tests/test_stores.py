@@ -152,3 +152,35 @@ def test_table_size_counts_data_files(spark):
                   if f.endswith(".parquet") and "/_" not in d and "/." not in d)
     assert row["bytes"] == on_disk
     assert row["size"].endswith("kB") or row["size"].endswith("bytes")
+
+
+def test_a_slice_with_only_rejected_rows_is_emptied(spark):
+    day = dt.datetime(2024, 1, 3, 15, 0, tzinfo=UTC)
+    table = TickTable(spark, new_run_folder(spark, "t") + "/pricing", buckets=1)
+    table.load_days(frame(spark, [("A", day, 100.0, "call", 1.0, 1.0), ("B", day, 100.0, "call", 1.0, 2.0),
+                                  ("A", day + dt.timedelta(days=1), 100.0, "call", 1.0, 3.0)]))
+    # A second delivery holds fund A on both days, without a valid row: B shares a partition with it.
+    bad = frame(spark, [("A", day, 100.0, "future", 1.0, 8.0), ("A", day + dt.timedelta(days=1), 100.0, "future", 1.0, 9.0)])
+    for _ in range(2):
+        table.load_days(conform.valid_rows(bad), delivered=bad)
+        assert [(r["fund"], float(r["price"])) for r in table.read().collect()] == [("B", 2.0)]
+
+
+def test_compacted_bars_are_sorted_by_fund_and_left_alone_later(spark):
+    base = dt.datetime(2024, 1, 3, 15, 0, tzinfo=UTC)
+    run = new_run_folder(spark, "c")
+    table = TickTable(spark, f"{run}/pricing", buckets=2)
+    table.load_days(frame(spark, [(fund, base + dt.timedelta(days=d), 100.0, "call", 1.0, 1.0) for fund in "DBCA" for d in (0, 1, 15)]))
+    now = base + dt.timedelta(days=17)
+    bars = RollupStore(spark, f"{run}/bars", DAILY_OHLC)
+    refresh.backfill(bars, table, now)
+    expected = sorted(map(tuple, bars.read().collect()))
+    young = {r["path"] for r in bars.files().collect() if "2024-01-18" in r["path"]}
+    maintenance.compact_cold(table, now, bars)
+    files = {r["path"] for r in bars.files().collect()}
+    assert sorted(map(tuple, bars.read().collect())) == expected and young and young <= files
+    for path in files:
+        funds = [r["fund"] for r in spark.read.parquet(path).coalesce(1).collect()]
+        assert funds == list("ABCD")
+    maintenance.compact_cold(table, now, bars)
+    assert {r["path"] for r in bars.files().collect()} == files
