@@ -29,17 +29,13 @@ TICK_KEY = ["time", *CONTRACT_KEY]
 def duplicate_ticks(ticks: DataFrame) -> DataFrame:
     """Instants and contracts stored more than once: copies and distinct versions among them.
 
-    The rows are hash-partitioned once on the tick key; both the per-version
-    count and the per-key count then run on that partitioning with no second
-    shuffle.  Grouping treats NaN as equal to NaN.
+    Rows are counted on the key columns alone, reduced before the shuffle;
+    whole rows are compared only for repeated keys.  Grouping treats NaN as
+    equal to NaN.
     """
-    by_key = ticks.repartition(*TICK_KEY)
-    versions = by_key.groupBy(*TABLE_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-    return (
-        versions.groupBy(*TICK_KEY)
-        .agg(F.sum("n").cast("long").alias("copies"), F.count(F.lit(1)).alias("versions"))
-        .where(F.col("copies") > 1)
-    )
+    repeated = ticks.groupBy(*TICK_KEY).agg(F.count(F.lit(1)).alias("copies")).where("copies > 1").select(*TICK_KEY)
+    versions = ticks.join(repeated, TICK_KEY, "left_semi").groupBy(*TABLE_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    return versions.groupBy(*TICK_KEY).agg(F.sum("n").cast("long").alias("copies"), F.count(F.lit(1)).alias("versions"))
 
 
 def snapshot_invariant_violations(ticks: DataFrame) -> DataFrame:
