@@ -156,14 +156,22 @@ def _encoder(definition: str) -> TextEncoder:
     return TextEncoder(Tokenizer.from_str(definition))
 
 
-def _encode(definition: str, end_id: int) -> Callable[[Batches], Batches]:
+def _id_type(bits: int) -> str:
+    """The narrowest stored integer that holds ids of ``bits`` bits."""
+    return "<u2" if bits <= 16 else "<u4"
+
+
+def _encode(definition: str, end_id: int, bits: int) -> Callable[[Batches], Batches]:
+    """A row per document with its ids, packed in the type of :func:`_id_type`."""
+
     def run(batches: Batches) -> Batches:
         encoder = _encoder(definition)
         end = np.array([end_id], "<u4").tobytes()
         for batch in slices(batches):
             ids = [encoder.encode(text or "") + end for text in batch.text]
             yield pd.DataFrame({"doc_id": batch.doc_id, "n_tokens": [len(x) // 4 for x in ids],
-                                "tie": [zlib.crc32(x) for x in ids], "ids": ids})
+                                "tie": [zlib.crc32(x) for x in ids],
+                                "ids": [np.frombuffer(x, "<u4").astype(_id_type(bits)).tobytes() for x in ids]})
 
     return run
 
@@ -172,7 +180,7 @@ def _shard(bits: int, most: int) -> Callable[[Batches], Batches]:
     """Pack the documents of a sorted partition into shards; a longer document is a shard of its own."""
 
     def packed(part: int, number: int, docs: list[tuple]) -> pd.DataFrame:
-        ids = np.frombuffer(b"".join(x[2] for x in docs), "<u4")
+        ids = np.frombuffer(b"".join(x[2] for x in docs), _id_type(bits))
         matrix = WaveletMatrix.build(ids, bits)
         return pd.DataFrame({"part": [part], "number": [number], "n_tokens": [len(ids)], "bits": [bits],
                              "doc_ids": [[x[0] for x in docs]], "lengths": [[x[1] for x in docs]],
@@ -211,7 +219,7 @@ def write_shards(documents: DataFrame, tokenizer_json: str, end_id: int, shard_t
     vocabulary = Tokenizer.from_str(tokenizer_json).get_vocab_size(with_added_tokens=True)
     bits = max(vocabulary - 1, end_id, 1).bit_length()
     encoded = documents.select("doc_id", "text").mapInPandas(
-        _encode(tokenizer_json, end_id), "doc_id long, n_tokens long, tie long, ids binary")
+        _encode(tokenizer_json, end_id, bits), "doc_id long, n_tokens long, tie long, ids binary")
     encoded = work.save("encoded", encoded)
     ordered = encoded.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
     shards = ordered.withColumn("part", F.spark_partition_id()).mapInPandas(_shard(bits, shard_tokens), SHARDS)
