@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from chainlake.functions.calendar import next_friday
 from chainlake.functions.timecols import floor_to_width, interval_micros, to_instant
-from chainlake.operators import calendars, chain, conform, lookups, quality, requests, rollups
+from chainlake.operators import analytics, calendars, chain, conform, lookups, quality, requests, rollups
 from chainlake.sources.tables import CLOSURES, MARKS, QUOTES, REQUESTS, read_table, read_ticks
 
 UTC = dt.timezone.utc
@@ -126,6 +126,28 @@ def open_data_daily(spark: SparkSession, data_dir: str, fund: str = HOT_FUND, st
     return lookups.open_data_daily(valid_ticks(spark, data_dir), fund, start, end)
 
 
+# ---- analytics ---------------------------------------------------------------
+
+def strike_surface_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.strike_surface_latest(valid_ticks(spark, data_dir))
+
+
+def constant_maturity_volatility(spark: SparkSession, data_dir: str, tenors=(7, 30, 60)) -> DataFrame:
+    return analytics.constant_maturity_volatility(valid_ticks(spark, data_dir), tenors)
+
+
+def price_move_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.price_move_attribution(valid_ticks(spark, data_dir))
+
+
+def realized_vs_implied_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.realized_vs_implied_volatility(valid_ticks(spark, data_dir))
+
+
+def remark_chain_at_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.remark_chain_at_quotes(read_table(spark, data_dir, QUOTES), valid_ticks(spark, data_dir))
+
+
 # ---- formulas ----------------------------------------------------------------
 
 def time_to_expiry(spark: SparkSession, data_dir: str) -> DataFrame:

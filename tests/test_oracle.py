@@ -2,7 +2,7 @@
 
 import pytest
 
-from chainlake.operators import conform
+from chainlake.operators import analytics, conform
 from chainlake.plans import batch
 from tests.helpers import assert_same_rows, duck
 
@@ -40,6 +40,11 @@ CASES = [
     ("quarantine_summary", batch.quarantine_summary, conform.QUARANTINE_SUMMARY_SQL, None),
     ("pricing_scan", batch.pricing_scan, batch.PRICING_SCAN_SQL, None),
     ("conform_pricing", batch.conform_pricing, batch.CONFORM_PRICING_SQL, None),
+    ("strike_surface_latest", batch.strike_surface_latest, analytics.STRIKE_SURFACE_LATEST_SQL, None),
+    ("constant_maturity_volatility", batch.constant_maturity_volatility, analytics.CONSTANT_MATURITY_VOLATILITY_SQL, None),
+    ("price_move_attribution", batch.price_move_attribution, analytics.PRICE_MOVE_ATTRIBUTION_SQL, None),
+    ("realized_vs_implied_volatility", batch.realized_vs_implied_volatility, analytics.REALIZED_VS_IMPLIED_VOLATILITY_SQL, None),
+    ("remark_chain_at_quotes", batch.remark_chain_at_quotes, analytics.REMARK_CHAIN_AT_QUOTES_SQL, None),
 ]
 
 
