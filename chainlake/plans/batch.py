@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from chainlake.functions.calendar import next_friday
 from chainlake.functions.timecols import floor_to_width, interval_micros, to_instant
-from chainlake.operators import analytics, calendars, chain, conform, lookups, quality, requests, rollups
+from chainlake.operators import analytics, calendars, chain, conform, lookups, quality, reconciliation, requests, rollups
 from chainlake.sources.tables import CLOSURES, MARKS, QUOTES, REQUESTS, read_table, read_ticks
 
 UTC = dt.timezone.utc
@@ -219,6 +219,10 @@ def request_row_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.row_estimate(read_table(spark, data_dir, REQUESTS))
 
 
+def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reconciliation.load_reconciliation(read_table(spark, data_dir, REQUESTS), valid_ticks(spark, data_dir))
+
+
 # ---- quality checks ------------------------------------------------------------
 
 def duplicate_ticks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,13 @@
-"""Stored daily rollups and the jobs that keep them current.
+"""Stored rollups and the jobs that keep them current.
 
-A store holds one rollup (daily OHLC bars or daily opening rows) as Parquet
-partitioned by ``bucket_date``, the UTC date of the bucket.  Jobs rewrite only
+A store holds one rollup (daily OHLC bars, daily opening rows or expiry values
+per snapshot) as Parquet partitioned by ``bucket_date``, the UTC date of the
+bucket or snapshot.  Jobs rewrite only
 the day partitions they recompute, with a dynamic partition overwrite, and
 append one line per run to the store's ``_refresh_log``.
 
 * :func:`backfill` fills an empty store with every bucket that ended by ``now - 1 day``.
-* :func:`refresh_ohlc` recomputes the buckets wholly inside ``[now - 14 days, now - 1 day)``;
+* :func:`refresh_window` recomputes the buckets wholly inside ``[now - 14 days, now - 1 day)``;
   older late rows are not picked up.
 * :func:`refresh_open_data` has no lower bound: it fingerprints the tick
   table's day partitions and recomputes only the days whose files changed
@@ -27,10 +28,17 @@ from chainlake.functions.timecols import ceil_day, floor_day
 from chainlake.operators import rollups
 from chainlake.plans.files import data_files, exists, fingerprint
 from chainlake.plans.table import TickTable, prepare_writes, stored_schema
-from chainlake.schema import OHLC_COLUMNS
+from chainlake.schema import EXPIRY_KEY, EXPIRY_VALUES, OHLC_COLUMNS
 
 DAILY_OHLC = "daily_ohlc"
 DAILY_OPEN_DATA = "daily_open_data"
+EXPIRY_PRICING = "expiry_pricing"
+#: The rollup of each kind of store, its columns and the one with its instant.
+ROLLUPS = {
+    DAILY_OHLC: (rollups.daily_ohlc, OHLC_COLUMNS, "bucket"),
+    DAILY_OPEN_DATA: (rollups.opening_rows, rollups.OPEN_COLUMNS, "bucket"),
+    EXPIRY_PRICING: (rollups.expiry_pricing, [*EXPIRY_KEY, *EXPIRY_VALUES], "time"),
+}
 OHLC_WINDOW = dt.timedelta(days=14)
 END_OFFSET = dt.timedelta(days=1)
 PARTITION = "bucket_date"
@@ -65,11 +73,11 @@ def instant_of(micros) -> dt.datetime | None:
 
 
 def rollup_of(kind: str, ticks: DataFrame) -> DataFrame:
-    return rollups.daily_ohlc(ticks) if kind == DAILY_OHLC else rollups.opening_rows(ticks)
+    return ROLLUPS[kind][0](ticks)
 
 
 def rollup_columns(kind: str) -> list[str]:
-    return OHLC_COLUMNS if kind == DAILY_OHLC else rollups.OPEN_COLUMNS
+    return ROLLUPS[kind][1]
 
 
 def _rollup_schema(kind: str) -> T.StructType:
@@ -82,16 +90,19 @@ def _rollup_schema(kind: str) -> T.StructType:
             T.StructField("low", T.FloatType()),
         ])
     ticks = stored_schema()
+    if kind == EXPIRY_PRICING:
+        return T.StructType([ticks[c] for c in rollup_columns(kind)])
     return T.StructType([T.StructField("bucket", T.TimestampType())] + ticks.fields[:35])
 
 
 class RollupStore:
-    """A stored daily rollup at ``path``; ``kind`` is ``daily_ohlc`` or ``daily_open_data``."""
+    """A stored daily rollup at ``path``; ``kind`` is one of ``ROLLUPS``."""
 
     def __init__(self, spark: SparkSession, path: str, kind: str):
         self.spark = spark
         self.path = path.rstrip("/")
         self.kind = kind
+        self.instant = ROLLUPS[kind][2]
 
     @property
     def log_path(self) -> str:
@@ -124,11 +135,11 @@ class RollupStore:
     def write_days(self, rows: DataFrame, days: list[dt.date], compression: str | None = None) -> None:
         """Overwrite the given day partitions with ``rows``; a listed day without rows is emptied."""
         prepare_writes(self.spark)
-        out = rows.select(*rollup_columns(self.kind)).withColumn(PARTITION, rollups.bucket_date())
+        out = rows.select(*rollup_columns(self.kind)).withColumn(PARTITION, rollups.bucket_date(self.instant))
         if days:
             out = out.persist(StorageLevel.MEMORY_AND_DISK)
         writer = (
-            out.hint("rebalance", PARTITION).sortWithinPartitions(PARTITION, "fund", "bucket")
+            out.hint("rebalance", PARTITION).sortWithinPartitions(PARTITION, "fund", self.instant)
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION)
         )
         if compression:
@@ -205,16 +216,16 @@ def backfill(store: RollupStore, ticks, now) -> DataFrame:
     return store.read()
 
 
-def refresh_ohlc(store: RollupStore, ticks, now) -> DataFrame:
-    """Recompute the bars wholly inside ``[now - 14 days, now - 1 day)``; keep all other bars.
+def refresh_window(store: RollupStore, ticks, now) -> DataFrame:
+    """Recompute the buckets wholly inside ``[now - 14 days, now - 1 day)``; keep all other rows.
 
     The window start is rounded up and the end down to UTC midnight.  A
-    fund without ticks in a window bucket loses its stored bar there.
+    fund without ticks in a window bucket loses its stored rows there.
     """
     now = _utc(now)
     start, end = ceil_day(now - OHLC_WINDOW), floor_day(now - END_OFFSET)
     if start < end:
-        rows = rollup_of(DAILY_OHLC, _window(_ticks(ticks), start, end))
+        rows = rollup_of(store.kind, _window(_ticks(ticks), start, end))
         store.write_days(rows, _days(start, end))
     store.record("refresh", now, start, end, max(0, (end - start).days))
     return store.read()
@@ -230,33 +241,54 @@ def _finished_fingerprints(table: TickTable, end: dt.datetime) -> DataFrame:
     return table.spark.createDataFrame(days.collect(), "day date, fingerprint long")
 
 
-def refresh_open_data(store: RollupStore, ticks, now) -> DataFrame:
-    """Recompute opening rows of every finished day whose ticks changed since the last run.
+def refresh_changed(store: RollupStore, table: TickTable, now, window: dt.timedelta | None = None) -> DataFrame:
+    """Recompute every finished day whose ticks changed since the last run; keep all other rows.
 
     Finished means the bucket ends at or before ``now - 1 day`` rounded down.
-    With a stored tick table, changed days are found by comparing file
-    fingerprints of its day partitions with those recorded at the last run;
-    any other input recomputes every finished day.  Later buckets are kept.
+    Changed days are found by comparing file fingerprints of the table's day
+    partitions with those recorded at the last run.  With ``window``, only
+    days wholly after ``now - window`` are recomputed.
     """
     now = _utc(now)
-    end = floor_day(now - END_OFFSET)
+    start, end = None if window is None else ceil_day(now - window), floor_day(now - END_OFFSET)
+    current = _finished_fingerprints(table, end)
+    changed = current.join(store.day_state(), ["day", "fingerprint"], "left_anti").collect()
+    known = {r.day for r in current.select("day").collect()}
+    days = sorted({r.day for r in changed} | {d for d in store.stored_days() if d < end.date() and d not in known})
+    days = [d for d in days if start is None or d >= start.date()]
+    if days:
+        source = table.read(with_layout_columns=True).where(F.col("day").isin(days))
+        store.write_days(rollup_of(store.kind, _window(source, start, end)), days)
+        store.record_state(table.spark.createDataFrame([r for r in changed if r.day in set(days)], current.schema))
+    store.record("refresh", now, start, end, len(days))
+    return store.read()
+
+
+def carry_state(store: RollupStore, before: DataFrame, after: DataFrame) -> None:
+    """Note that days were rewritten without a change of rows, so that they are not recomputed.
+
+    ``before`` and ``after`` hold the table's fingerprints by day around the
+    rewrite.  Days that had changed before it still count as changed.
+    """
+    current = store.day_state().join(before, ["day", "fingerprint"], "left_semi").select("day")
+    moved = after.join(before, ["day", "fingerprint"], "left_anti").join(current, "day", "left_semi")
+    store.record_state(store.spark.createDataFrame(moved.select("day", "fingerprint").collect(), "day date, fingerprint long"))
+
+
+def refresh_open_data(store: RollupStore, ticks, now) -> DataFrame:
+    """Recompute opening rows of every finished day whose ticks changed since the last run, however old.
+
+    With a stored tick table only changed days are read (see
+    :func:`refresh_changed`); any other input recomputes every finished day.
+    """
     if isinstance(ticks, TickTable):
-        current = _finished_fingerprints(ticks, end)
-        rows = current.join(store.day_state(), ["day", "fingerprint"], "left_anti").collect()
-        changed_days = [r.day for r in rows]
-        changed = ticks.spark.createDataFrame(rows, current.schema)
-        known = set(r[0] for r in current.select("day").collect())
-        vanished = [d for d in store.stored_days() if d < end.date() and d not in known]
-        days = sorted(set(changed_days) | set(vanished))
-        if days:
-            source = ticks.read(with_layout_columns=True).where(F.col("day").isin(days))
-            store.write_days(rollup_of(DAILY_OPEN_DATA, _window(source, None, end)), days)
-            store.record_state(changed)
-    else:
-        rows = rollup_of(DAILY_OPEN_DATA, _window(ticks, None, end))
-        days = sorted(set(r[0] for r in rows.select(rollups.bucket_date()).distinct().collect())
-                      | {d for d in store.stored_days() if d < end.date()})
-        store.write_days(rows, days)
+        return refresh_changed(store, ticks, now)
+    now = _utc(now)
+    end = floor_day(now - END_OFFSET)
+    rows = rollup_of(DAILY_OPEN_DATA, _window(ticks, None, end))
+    days = sorted({r[0] for r in rows.select(rollups.bucket_date()).distinct().collect()}
+                  | {d for d in store.stored_days() if d < end.date()})
+    store.write_days(rows, days)
     store.record("refresh", now, None, end, len(days))
     return store.read()
 
@@ -280,7 +312,7 @@ def realtime(store: RollupStore, ticks, mark=None, mode: str = "realtime") -> Da
     if "day" in live_ticks.columns:
         live_ticks = live_ticks.where(F.col("day") >= F.lit(mark.date()))
     live = rollup_of(store.kind, live_ticks)
-    return stored.where(F.col("bucket") < F.lit(mark)).unionByName(live)
+    return stored.where(F.col(store.instant) < F.lit(mark)).unionByName(live)
 
 
 def late_row_impact(stored: DataFrame, late: DataFrame, now) -> DataFrame:

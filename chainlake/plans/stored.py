@@ -14,9 +14,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainlake.functions.timecols import utc_date
 from chainlake.operators import chain, conform, requests
 from chainlake.plans import maintenance, refresh
-from chainlake.plans.refresh import DAILY_OHLC, DAILY_OPEN_DATA, RollupStore
+from chainlake.plans.files import fingerprint
+from chainlake.plans.refresh import DAILY_OHLC, DAILY_OPEN_DATA, EXPIRY_PRICING, OHLC_WINDOW, RollupStore
 from chainlake.plans.table import TickTable, write_clustered, write_partitioned
 from chainlake.sources.tables import LATE_TICKS, REQUESTS, latest_valid_time, read_table, read_ticks
 from chainlake.sources.workspace import new_run_folder
@@ -70,7 +72,7 @@ def late_batch_ingest(spark: SparkSession, data_dir: str, now=None) -> DataFrame
     refresh.backfill(bars, table, now)
     refresh.backfill(opens, table, now)
     table.append(_late(spark, data_dir, run))
-    refresh.refresh_ohlc(bars, table, now)
+    refresh.refresh_window(bars, table, now)
     refresh.refresh_open_data(opens, table, now)
     return table.read()
 
@@ -120,7 +122,7 @@ def refresh_daily_ohlc(spark: SparkSession, data_dir: str, now=None) -> DataFram
     bars = _stores(spark, run)[0]
     refresh.backfill(bars, table, now)
     table.append(_late(spark, data_dir, run))
-    return refresh.refresh_ohlc(bars, table, now)
+    return refresh.refresh_window(bars, table, now)
 
 
 def refresh_daily_open_data(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
@@ -134,6 +136,62 @@ def refresh_daily_open_data(spark: SparkSession, data_dir: str, now=None) -> Dat
     return refresh.refresh_open_data(opens, table, now)
 
 
+def stored_expiry_pricing(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
+    """Expiry values per snapshot, kept in a store: filled from ``pricing_ticks``, refreshed after ``pricing_late`` arrives."""
+    now = now or default_now(spark, data_dir)
+    run = new_run_folder(spark, "expiry-pricing")
+    table = _loaded_table(spark, data_dir, run)
+    store = RollupStore(spark, f"{run}/expiry_pricing", EXPIRY_PRICING)
+    refresh.backfill(store, table, now)
+    table.append(_late(spark, data_dir, run))
+    return refresh.refresh_window(store, table, now)
+
+
+CYCLE_COLUMNS = ("run int, now timestamp, added_rows long, rejected_rows long, stored_rows long, bars long, "
+                 "bar_observations long, open_rows long")
+
+
+def standing_table_cycle(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
+    """Load ``pricing_ticks`` month by month, then ``pricing_late``, into one lasting table with its daily rollups.
+
+    Each delivery is appended, its rejected rows are quarantined, changed days
+    are rolled up again and tick days older than seven days are compacted.
+    Bars take late rows of the last 14 days only.  ``home`` is the folder of
+    the table and its stores (default: a new one).  Returns a row per run.
+    Rows of ``pricing_ticks`` without a time belong to no month.
+    """
+    home = home or new_run_folder(spark, "standing")
+    table = TickTable(spark, f"{home}/pricing")
+    bars, opens = _stores(spark, home)
+    month = F.trunc(utc_date("time"), "month")
+    counts = [F.unix_micros(F.max("time")).alias("latest"), F.count_if(conform.is_valid()).alias("valid"),
+              F.count_if(F.coalesce(~conform.is_valid(), F.lit(True))).alias("rejected")]
+    ticks, late = read_ticks(spark, data_dir), read_ticks(spark, data_dir, LATE_TICKS)
+    months = ticks.where("time IS NOT NULL").groupBy(month.alias("month")).agg(*counts).orderBy("month").collect()
+    deliveries = [(ticks.where(month == F.lit(r.month)), r, None) for r in months]
+    deliveries.append((late, late.agg(*counts).first(), OHLC_WINDOW))
+
+    runs, latest = [], None
+    for number, (rows, count, window) in enumerate(deliveries, 1):
+        valid, rejected = conform.conform(rows)
+        rejected.write.mode("append").parquet(f"{home}/quarantine")
+        table.append(valid)
+        latest = max(t for t in (latest, count.latest) if t is not None)
+        now = refresh.instant_of(latest)
+        stored_bars = refresh.refresh_changed(bars, table, now, window)
+        stored_opens = refresh.refresh_changed(opens, table, now)
+
+        before = fingerprint(table.files(), "day").select("day", "fingerprint")
+        before = spark.createDataFrame(before.collect(), before.schema)
+        maintenance.compact_cold(table, now)
+        for store in (bars, opens):
+            refresh.carry_state(store, before, fingerprint(table.files(), "day"))
+
+        kept = stored_bars.agg(F.count(F.lit(1)), F.coalesce(F.sum("observations"), F.lit(0))).first()
+        runs.append((number, now, count.valid, count.rejected, table.read().count(), *kept, stored_opens.count()))
+    return spark.createDataFrame(runs, CYCLE_COLUMNS)
+
+
 def realtime_daily_ohlc(spark: SparkSession, data_dir: str, now=None, mode: str = "realtime") -> DataFrame:
     """Stored bars up to the last refresh plus live bars of newer ticks, after ``pricing_late`` arrived."""
     now = now or default_now(spark, data_dir)

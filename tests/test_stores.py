@@ -79,7 +79,7 @@ def test_refresh_window_takes_late_rows_inside_only(spark):
     late = frame(spark, [("A", dt.datetime(2024, 1, 3, 9, 0, tzinfo=UTC), 100.0, "call", 1.0, 103.0),
                          ("A", dt.datetime(2024, 1, 10, 9, 0, tzinfo=UTC), 100.0, "call", 2.0, 110.0)])
     table.append(late)
-    got = {r["bucket"].date(): r for r in refresh.refresh_ohlc(bars, table, now).collect()}
+    got = {r["bucket"].date(): r for r in refresh.refresh_window(bars, table, now).collect()}
     assert got[dt.date(2024, 1, 3)]["observations"] == 1
     assert got[dt.date(2024, 1, 10)]["observations"] == 2 and got[dt.date(2024, 1, 10)]["open"] == 2.0
     opened = {r["bucket"].date(): float(r["price"]) for r in refresh.refresh_open_data(opens, table, now).collect()}
@@ -104,7 +104,7 @@ def test_refresh_removes_bars_that_lost_their_ticks(spark):
     assert bars.read().count() == 1
     empty = TickTable(spark, f"{run}/other", buckets=2)
     empty.load_days(frame(spark, [("Z", base - dt.timedelta(days=30), 100.0, "call", 1.0, 1.0)]))
-    assert refresh.refresh_ohlc(bars, empty, now).count() == 0
+    assert refresh.refresh_window(bars, empty, now).count() == 0
 
 
 def test_realtime_after_backfill_equals_full_rollup(spark, sf001):
