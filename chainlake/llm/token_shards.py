@@ -122,23 +122,28 @@ class TextEncoder:
 
     For tokenizers that drop white space and never join characters across it,
     the ids of a text are those of its white-space-separated words in order.
-    The cache starts anew when it is full, so its memory is bounded.
+    When the cache is full, a new one starts and takes over the words of the old
+    one that turn up again.  So its memory is bounded, and common words stay known.
     """
 
     def __init__(self, tokenizer: Tokenizer, cache_words: int = 300_000) -> None:
         self.tokenizer = tokenizer
         self.cache_words = cache_words
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers, with no special tokens added."""
         words = text.encode().split()
-        new = [w for w in dict.fromkeys(words) if w not in self.known]
-        if new:
-            if len(self.known) + len(new) > self.cache_words:
-                self.known.clear()
-                new = list(dict.fromkeys(words))
-            self._learn([w.decode() for w in new], new)
+        missing = set(words).difference(self.known)
+        if missing:
+            if len(self.known) + len(missing) > self.cache_words:
+                self.known, self.older = {}, self.known
+                missing = set(words)
+            self.known.update((w, self.older[w]) for w in missing if w in self.older)
+            new = list(missing.difference(self.known))
+            if new:
+                self._learn([w.decode() for w in new], new)
         return b"".join(map(self.known.__getitem__, words))
 
     def _learn(self, words: list[str], keys: list[bytes]) -> None:
