@@ -106,6 +106,15 @@ def test_personal_data_and_learned_contexts(spark):
                           [("card", "4111 1111 1111 1111", 4, False)], [], []]
 
 
+def test_spaced_identifiers_are_found_whole(spark):
+    # All numbers are made up for this test.
+    seeds = [f"please call me +49 30 1234{i:03d} now" for i in range(100, 140)]
+    spaced = ["030 123 4567", "030 12 34 56", "(555) 123-4567", "DE89 3704 0044 0532 0130 00", "GB29 NWBK 6016 1331 9268 19", "0301234567"]
+    made_up = [*seeds, *(f"é please call me {v} now" for v in spaced), "please call me 030 123 4568 10.0.0.30", "please call me 030 123 4569  12345"]
+    found = [[(s.kind, s.value, s.start) for s in r.spans] for r in personal_data.find_personal_data(frame(spark, made_up)).orderBy("doc_id").collect()]
+    assert found[40:] == [*([("phone", v, 17)] for v in spaced), [("phone", "030 123 4568", 15), ("ip", "10.0.0.30", 28)], [("phone", "030 123 4569", 15)]]
+
+
 def test_url_rules(spark):
     urls = ["https://WWW.Example.com/en/a?b", "http://a.example.com/en/", "http://x.example.com/de/", "http://b.net/fr/x#y", "http://b.net", "nothing", None]
     rules = spark.createDataFrame(queries.URL_RULES, "rule_host string, rule_path string, verdict string")
