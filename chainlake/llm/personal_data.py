@@ -5,8 +5,9 @@ They seed a bootstrapped extraction: the two words before an entity are its
 context, and identifier-like tokens elsewhere are linked to the contexts they
 stand in.  In each of ``ROUNDS`` passes over that graph, a context is scored by
 the share of its instances that are known, and instances by their best
-context.  Identifiers of unseen forms that follow a trusted context are then
-reported under the kind of that context.
+context; those with a trusted context count as known in the next pass.
+Identifiers of unseen forms that follow a trusted context are then reported
+under the kind of that context.
 
 Everything is a DataFrame plan of built-in expressions.  Positions come from
 splitting a text at its matches and adding up the lengths of the parts.
@@ -91,18 +92,20 @@ def _trusted_contexts(graph: DataFrame, work: Workspace) -> DataFrame:
     """``context, learned``: contexts of which at least ``TRUST`` of the instances belong to one kind.
 
     ``graph`` has a row per context and value, with the kind of known values.
+    Values found with that trust in one round count as known in the next, so
+    they can bring in contexts without any value found by pattern.
     """
-    kinds = graph.where("kind IS NOT NULL").select("context", "kind").distinct()
-    edges = work.save("edges", graph.select("context", "value", F.col("kind").alias("known")).join(kinds, "context").select(
-        "context", "value", F.col("kind").alias("kind"), (F.col("known") == F.col("kind")).alias("seed")))
-    scores = edges.select("value", "kind", F.when(F.col("seed"), 1.0).otherwise(0.0).alias("score"))
+    graph = work.save("graph", graph)
+    known = graph.where("kind IS NOT NULL").select("value", "kind", F.lit(1.0).alias("score")).distinct()
+    sizes = graph.groupBy("context").agg(F.count("*").alias("instances")).where(F.col("instances") >= LEAST_INSTANCES)
+    edges = work.save("edges", graph.select("context", "value").join(sizes, "context"))
+    scores = known
     for step in range(ROUNDS):
-        best = scores.groupBy("value", "kind").agg(F.max("score").alias("score"))
-        contexts = edges.join(best, ["value", "kind"]).groupBy("context", "kind").agg(
-            (F.sum("score") / F.count("*")).alias("trust"), F.count_if(F.coalesce("seed", F.lit(False))).alias("seeds"))
+        contexts = edges.join(scores, "value").groupBy("context", "kind").agg(
+            (F.sum("score") / F.first("instances")).alias("trust"), F.count_if(F.col("score") >= TRUST).alias("seeds"))
         contexts = work.save(f"contexts-{step}", contexts.where(F.col("seeds") >= LEAST_INSTANCES))
-        scores = edges.join(contexts, ["context", "kind"], "left").select("value", "kind", F.when(
-            F.col("seed"), 1.0).otherwise(F.coalesce("trust", F.lit(0.0))).alias("score"))
+        found = edges.join(contexts, "context").select("value", "kind", F.col("trust").alias("score"))
+        scores = known.union(found).groupBy("value", "kind").agg(F.max("score").alias("score"))
     best = contexts.where(F.col("trust") >= TRUST).groupBy("context").agg(F.max_by("kind", F.struct("trust", "kind")).alias("learned"))
     return work.save("trusted", best)
 

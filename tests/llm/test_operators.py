@@ -115,6 +115,15 @@ def test_spaced_identifiers_are_found_whole(spark):
     assert found[40:] == [*([("phone", v, 17)] for v in spaced), [("phone", "030 123 4568", 15), ("ip", "10.0.0.30", 28)], [("phone", "030 123 4569", 15)]]
 
 
+def test_found_identifiers_bring_in_new_contexts(spark):
+    # All numbers are made up for this test.
+    seeds = [f"please call me +49 30 1234{i} now" for i in range(100, 130)]
+    linked = [f"{before} 030 123 450{i} now" for i in range(6) for before in ("please call me", "our office line")]
+    made_up = [*seeds, *linked, "our office line 030 999 9999 now", "our lucky number 030 999 9998 now"]
+    found = [[(s.kind, s.value) for s in r.spans] for r in personal_data.find_personal_data(frame(spark, made_up)).orderBy("doc_id").collect()]
+    assert found[-2:] == [[("phone", "030 999 9999")], []]
+
+
 def test_url_rules(spark):
     urls = ["https://WWW.Example.com/en/a?b", "http://a.example.com/en/", "http://x.example.com/de/", "http://b.net/fr/x#y", "http://b.net", "nothing", None]
     rules = spark.createDataFrame(queries.URL_RULES, "rule_host string, rule_path string, verdict string")
