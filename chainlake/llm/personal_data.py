@@ -32,8 +32,9 @@ ACCOUNT = (r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}\x20[A-Z0-9]{4}\x20[A-Z0-9]{3}[0-9]
            r"(?<=[0-9][A-Z]{0,3})(?![A-Za-z0-9])")
 #: Five digits or more, after up to three capitals or an area code's bracket.  Between two digits stand at most
 #: eight characters other than white space, or a single space with brackets or a dash or slash of its own.
-IDENTIFIER = (ACCOUNT + r"|(?:\((?=[0-9]{1,6}\)\x20?[0-9])|(?<![A-Za-z0-9])[A-Z]{0,3}+-?+)[0-9]"
-              r"(?:[^\s0-9]{0,8}+[0-9]|\)?+\x20(?:[/-]\x20)?+\(?+[0-9]){4,}+")
+#: The first condition passes over most characters at once.
+IDENTIFIER = (r"(?=[A-Z0-9(-])(?:" + ACCOUNT + r"|(?:\((?=[0-9]{1,6}\)\x20?[0-9])|(?<![A-Za-z0-9])[A-Z]{0,3}+-?+)[0-9]"
+              r"(?:[^\s0-9]{0,8}+[0-9]|\)?+\x20(?:[/-]\x20)?+\(?+[0-9]){4,}+)")
 CONTEXT_CHARS = 60
 ROUNDS = 3
 LEAST_INSTANCES = 5
@@ -41,15 +42,10 @@ TRUST = 0.8
 SPAN = "struct<kind: string, start: bigint, end: bigint, value: string>"
 
 
-def cut(text: str, pattern: str) -> tuple[str, str]:
-    """SQL for the parts of a text between its matches, and for the matches."""
-    quoted = pattern.replace("\\", "\\\\").replace("'", "\\'")
-    return f"split({text}, '{quoted}', -1)", f"regexp_extract_all({text}, '{quoted}', 0)"
-
-
 def matches(text: str, kind: str, pattern: str) -> Column:
     """All leftmost non-overlapping matches as spans with positions in code points."""
-    parts, found = cut(text, pattern)
+    quoted = pattern.replace("\\", "\\\\").replace("'", "\\'")
+    found, parts = f"regexp_extract_all({text}, '{quoted}', 0)", f"split({text}, '{quoted}', -1)"
     return F.expr(f"""
         aggregate(zip_with({parts}, {found}, (p, m) -> named_struct('p', p, 'm', m)),
             named_struct('at', 0L, 'spans', cast(array() AS array<{SPAN}>)),
@@ -61,22 +57,15 @@ def matches(text: str, kind: str, pattern: str) -> Column:
             a -> a.spans)""")
 
 
-def without(text: str, kind: str, pattern: str) -> str:
-    """SQL for the text with line breaks in place of the valid matches, so that other positions stay."""
-    parts, found = cut(text, pattern)
-    return (f"array_join(zip_with({parts}, {found}, (p, m) -> concat(p, CASE WHEN m IS NULL THEN '' "
-            f"WHEN {valid(kind, 'm')} THEN repeat('\\n', char_length(m)) ELSE m END)), '')")
-
-
-def valid(kind: str, value: str = "s.value") -> str:
-    """SQL for the test that a match of a kind must pass."""
-    digits = f"regexp_replace({value}, '[^0-9]', '')"
+def valid(kind: str) -> str:
+    """SQL for the test that a match ``s`` of a kind must pass."""
+    digits = "regexp_replace(s.value, '[^0-9]', '')"
     digit = f"cast(substring({digits}, -i, 1) AS int)"
     luhn = (f"aggregate(sequence(1, length({digits})), 0, (n, i) -> n + CASE WHEN i % 2 = 1 THEN {digit} "
             f"WHEN {digit} > 4 THEN 2 * {digit} - 9 ELSE 2 * {digit} END) % 10 = 0")
     return {
         "email": "true",
-        "ip": rf"forall(split({value}, '\\.'), part -> cast(part AS double) <= 255)",
+        "ip": r"forall(split(s.value, '\\.'), part -> cast(part AS double) <= 255)",
         "card": f"length({digits}) BETWEEN 12 AND 19 AND {luhn}",
         "phone": f"length({digits}) BETWEEN 9 AND 15",
     }[kind]
@@ -121,9 +110,10 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     found = texts.withColumns({k: matches("text", k, p) for k, p in PATTERNS.items()})
     known = F.expr("concat({})".format(", ".join(f"filter({k}, s -> {valid(k)})" for k in PATTERNS)))
-    found = found.select("doc_id", "text", known.alias("known")).withColumn("rest", F.col("text"))
-    for kind, pattern in PATTERNS.items():  # an identifier next to a known entity doesn't run into it
-        found = found.withColumn("rest", F.expr(f"CASE WHEN exists(known, s -> s.kind = '{kind}') THEN {without('rest', kind, pattern)} ELSE rest END"))
+    found = found.select("doc_id", "text", known.alias("known"))
+    # Known entities become line breaks, so that an identifier next to one doesn't run into it.
+    found = found.withColumn("rest", F.expr("""aggregate(known, text, (t, s) -> overlay(
+        t PLACING repeat('\\n', cast(s.end - s.start AS int)) FROM cast(s.start + 1 AS int) FOR cast(s.end - s.start AS int)))"""))
     found = found.withColumn("others", matches("rest", "", IDENTIFIER))
     others = F.expr("filter(others, o -> NOT exists(known, s -> s.start < o.end AND s.end > o.start))")
     with_context = f"transform({{}}, s -> named_struct('kind', {{}}, 'start', s.start, 'end', s.end, 'value', s.value, 'context', {context('text', 's.start')}))"
