@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainlake.llm import decontamination, exact_dedup, language, main_text, mixing, personal_data, secrets, similarity_join, token_shards, url_filter
+from chainlake.llm import decontamination, exact_dedup, language, main_text, mixing, personal_data, secrets, sentence_pieces, similarity_join, token_shards, url_filter
 from chainlake.sources.tables import read_table
 
 DOCUMENT_END = 2
@@ -19,6 +19,12 @@ def tokenizer_json(folder: str | None = None, name: str = "word_bpe_49k.json") -
         return file.read()
 
 
+def piece_model(folder: str | None = None, name: str = "piece_bpe_32k.model") -> bytes:
+    """The content of a SentencePiece model file in ``folder``, by default the one in the variable TOKENIZER_DIR."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents linked by shared word shingles."""
     found = similarity_join.similarity_components(read_table(spark, data_dir, "documents"))
@@ -109,3 +115,11 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "pages")
     found = main_text.extract_main_text(pages, main_text.train(pages))
     return found.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of pieces of each document, with checksums of its ids and of the text decoded from them."""
+    model = piece_model()
+    decoded = sentence_pieces.decode_ids(sentence_pieces.encode_texts(read_table(spark, data_dir, "documents"), model), model)
+    return decoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
