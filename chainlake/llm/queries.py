@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainlake.llm import decontamination, exact_dedup, language, main_text, mixing, personal_data, secrets, sentence_pieces, similarity_join, token_shards, url_filter
+from chainlake.llm import decontamination, exact_dedup, filter_audit, language, main_text, mixing, personal_data, secrets, sentence_pieces, similarity_join, token_shards, url_filter
 from chainlake.sources.tables import read_table
 
 DOCUMENT_END = 2
@@ -123,3 +123,9 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     decoded = sentence_pieces.decode_ids(sentence_pieces.encode_texts(read_table(spark, data_dir, "documents"), model), model)
     return decoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
                           F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each source, in every order they can be applied in."""
+    return filter_audit.audit_orders(filter_audit.count_failures(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")))
