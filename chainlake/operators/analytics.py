@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from chainlake.functions.timecols import DEFAULT_ZONE, local_date, utc_day_start
 from chainlake.operators.chain import latest_quotes
 from chainlake.operators.conform import VALID_PRICING_SQL
+from chainlake.operators.nearest import with_nearest
 from chainlake.schema import CONTRACT_COLUMNS, CONTRACT_KEY
 
 YEAR_DAYS = 365
@@ -111,12 +112,8 @@ def remark_chain_at_quotes(quotes: DataFrame, ticks: DataFrame, zone: str = DEFA
     """
     usable = latest_quotes(quotes).where((F.col("base_price") > 0) & ~F.isnan("base_price")).select(
         "fund", "time", "quote_id", F.col("base_price").cast("double").alias("level"))
-    instants = ticks.select("fund", "time").distinct().withColumn("snapshot_time", F.col("time"))
-    # One row per instant of a fund; a snapshot at the quote's own time counts, as the range covers equal times.
-    so_far = Window.partitionBy("fund").orderBy("time").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    timeline = usable.unionByName(instants, allowMissingColumns=True)
-    matched = timeline.withColumn("snapshot_time", F.max("snapshot_time").over(so_far)).where(
-        "quote_id IS NOT NULL AND snapshot_time IS NOT NULL")
+    matched = with_nearest(usable, ticks.select("fund", "time").distinct(), ["fund"], later=False).where("before IS NOT NULL").withColumn(
+        "snapshot_time", F.col("before.time")).drop("before")
     needed = matched.select("fund", "snapshot_time").distinct()
     chain = ticks.withColumnRenamed("time", "snapshot_time").join(needed, ["fund", "snapshot_time"], "left_semi").groupBy(
         "fund", "snapshot_time", *CONTRACT_COLUMNS).agg(*[F.max(m).alias(m) for m in ("price", "delta", "gamma", "base_price")])
