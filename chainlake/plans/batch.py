@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from chainlake.functions.calendar import next_friday
 from chainlake.functions.timecols import floor_to_width, interval_micros, to_instant
-from chainlake.operators import analytics, calendars, chain, conform, lookups, quality, reconciliation, requests, rollups
+from chainlake.operators import (analytics, calendars, chain, conform, level_grid, lookups, quality, reconciliation, requests, rollups,
+                                 smile)
 from chainlake.sources.tables import CLOSURES, MARKS, QUOTES, REQUESTS, read_table, read_ticks
 
 UTC = dt.timezone.utc
@@ -148,6 +149,14 @@ def remark_chain_at_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.remark_chain_at_quotes(read_table(spark, data_dir, QUOTES), valid_ticks(spark, data_dir))
 
 
+def regular_level_grid(spark: SparkSession, data_dir: str, freq="5 minutes") -> DataFrame:
+    return level_grid.regular_level_grid(read_table(spark, data_dir, QUOTES), freq)
+
+
+def volatility_smile_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return smile.volatility_smile_fit(valid_ticks(spark, data_dir))
+
+
 # ---- formulas ----------------------------------------------------------------
 
 def time_to_expiry(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlake.functions.timecols import utc_date
-from chainlake.operators import chain, conform, requests
+from chainlake.operators import chain, conform, repair, requests
 from chainlake.plans import maintenance, refresh
 from chainlake.plans.files import fingerprint
 from chainlake.plans.refresh import DAILY_OHLC, DAILY_OPEN_DATA, EXPIRY_PRICING, OHLC_WINDOW, RollupStore
@@ -62,6 +62,23 @@ def bulk_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def repair_quarantined_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the rejected rows of ``pricing_ticks`` that can be repaired to the stored ticks, and return them.
+
+    The others stay in the quarantine.
+    """
+    run = new_run_folder(spark, "repair")
+    ticks = read_ticks(spark, data_dir)
+    table = TickTable(spark, f"{run}/pricing")
+    table.append(conform.valid_rows(ticks))
+    repaired, left = repair.repair_ticks(ticks)
+    repaired.write.parquet(f"{run}/repaired")
+    left.write.parquet(f"{run}/quarantine")
+    repaired = spark.read.schema(repaired.schema).parquet(f"{run}/repaired")
+    table.append(repaired)
+    return repaired
+
+
 def late_batch_ingest(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
     """Append ``pricing_late`` and refresh both daily rollup stores at ``now`` (default: the run time)."""
     now = now or dt.datetime.now(dt.timezone.utc)
