@@ -72,6 +72,9 @@ VALID_PRICING_SQL = (
     + " AND option_kind IN ('call', 'put')"
 )
 
+# The same over the late deliveries.
+VALID_LATE_SQL = VALID_PRICING_SQL.replace("FROM pricing_ticks", "FROM pricing_late")
+
 # Rejected raw ticks per fund, UTC day and reason, as DuckDB SQL.
 QUARANTINE_SUMMARY_SQL = (
     "SELECT fund, CAST(to_timestamp((epoch_us(time) // 86400000000) * 86400) AS DATE) AS day, reason, "

@@ -80,7 +80,7 @@ def rollup_columns(kind: str) -> list[str]:
     return ROLLUPS[kind][1]
 
 
-def _rollup_schema(kind: str) -> T.StructType:
+def rollup_schema(kind: str) -> T.StructType:
     if kind == DAILY_OHLC:
         return T.StructType([
             T.StructField("fund", T.StringType()), T.StructField("bucket", T.TimestampType()),
@@ -122,8 +122,8 @@ class RollupStore:
         """Stored rows, of the given day partitions only when ``days`` is set."""
         cols = rollup_columns(self.kind)
         if not exists(self.spark, self.path):
-            return self.spark.createDataFrame([], _rollup_schema(self.kind)).select(*cols)
-        schema = T.StructType(_rollup_schema(self.kind).fields + [T.StructField(PARTITION, T.DateType())])
+            return self.spark.createDataFrame([], rollup_schema(self.kind)).select(*cols)
+        schema = T.StructType(rollup_schema(self.kind).fields + [T.StructField(PARTITION, T.DateType())])
         rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(self.path)
         return (rows if days is None else rows.where(F.col(PARTITION).isin(days))).select(*cols)
 
@@ -150,7 +150,7 @@ class RollupStore:
         written = set(r[0] for r in out.select(PARTITION).distinct().collect())
         out.unpersist()
         stale = sorted(set(days) & set(self.stored_days()) - written)
-        empty = self.spark.createDataFrame([], _rollup_schema(self.kind))
+        empty = self.spark.createDataFrame([], rollup_schema(self.kind))
         for day in stale:
             empty.write.mode("overwrite").parquet(f"{self.path}/{PARTITION}={day.isoformat()}")
 

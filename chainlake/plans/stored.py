@@ -14,12 +14,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainlake.functions.timecols import utc_date
+from chainlake.functions.timecols import floor_day, utc_date
 from chainlake.operators import chain, conform, repair, requests
-from chainlake.plans import maintenance, refresh
+from chainlake.plans import maintenance, refresh, retention, slices, volatility_summaries
+from chainlake.plans.bar_levels import LEVELS, BarLevels
 from chainlake.plans.files import fingerprint
 from chainlake.plans.refresh import DAILY_OHLC, DAILY_OPEN_DATA, EXPIRY_PRICING, OHLC_WINDOW, RollupStore
 from chainlake.plans.table import TickTable, write_clustered, write_partitioned
+from chainlake.schema import OHLC_COLUMNS
 from chainlake.sources.tables import LATE_TICKS, REQUESTS, latest_valid_time, read_table, read_ticks
 from chainlake.sources.workspace import new_run_folder
 
@@ -164,6 +166,77 @@ def stored_expiry_pricing(spark: SparkSession, data_dir: str, now=None) -> DataF
     return refresh.refresh_window(store, table, now)
 
 
+def rolled_up_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly, daily and monthly bars stored from ``pricing_ticks``, then revised where ``pricing_late`` falls into them."""
+    run = new_run_folder(spark, "bar-levels")
+    table = _loaded_table(spark, data_dir, run)
+    levels = BarLevels(spark, f"{run}/bars")
+    levels.fill(table.read())
+    late = _late(spark, data_dir, run)
+    table.append(late)
+    levels.revise(table, late)
+    found = []
+    for level, (start, _) in LEVELS.items():
+        touched = late.select("fund", start("time").alias("bucket")).distinct().withColumn("revised", F.lit(True))
+        found.append(levels.read(level).join(touched, ["fund", "bucket"], "left").select(
+            F.lit(level).alias("level"), *OHLC_COLUMNS, F.coalesce("revised", F.lit(False)).alias("revised")))
+    return found[0].union(found[1]).union(found[2])
+
+
+def _filled_stores(spark: SparkSession, run: str, table: TickTable) -> tuple[RollupStore, RollupStore]:
+    """Both daily rollup stores, covering every day of the table."""
+    stores = _stores(spark, run)
+    for store in stores:
+        store.write_days(refresh.rollup_of(store.kind, table.read()), [])
+    return stores
+
+
+def reload_changed_slices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all distinct ticks of ``pricing_ticks`` and ``pricing_late`` over the stored ones, where a fund's day really changed."""
+    run = new_run_folder(spark, "reload")
+    table = _loaded_table(spark, data_dir, run)
+    stores = _filled_stores(spark, run, table)
+    delivery = conform.valid_rows(read_ticks(spark, data_dir)).union(_late(spark, data_dir, run)).distinct()
+    delivery.write.parquet(f"{run}/delivery")
+    return slices.load_changed_slices(table, spark.read.schema(delivery.schema).parquet(f"{run}/delivery"), stores, f"{run}/report")
+
+
+def trailing_volatility_quantiles(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    """Where each fund's volatility stood in the last ``days`` days, from stored daily summaries."""
+    run = new_run_folder(spark, "volatility-summaries")
+    ticks = conform.valid_rows(read_ticks(spark, data_dir))
+    return volatility_summaries.trailing_quantiles(volatility_summaries.store_summaries(spark, ticks, f"{run}/summaries"), days)
+
+
+def retire_old_ticks(spark: SparkSession, data_dir: str, now=None, keep: dt.timedelta = dt.timedelta(days=30)) -> DataFrame:
+    """Remove the ticks of days before ``now - keep`` once their rollups are stored, then take in ``pricing_late``.
+
+    Returns, per UTC day, the ticks stored, removed and refused, and the rollup rows.
+    """
+    now = now or default_now(spark, data_dir)
+    run = new_run_folder(spark, "retire")
+    table = _loaded_table(spark, data_dir, run)
+    bars, opens = stores = _filled_stores(spark, run, table)
+    before = floor_day(now - keep).date()
+    loaded = table.read().groupBy(utc_date("time").alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    removed = spark.createDataFrame(loaded.where(F.col("day") < F.lit(before)).collect(), "day date, removed_rows long")
+    retention.retire_days(table, list(stores), before)
+    late = _late(spark, data_dir, run)
+    retention.accept_late(table, list(stores), late, before, f"{run}/quarantine_refused")
+
+    def per_day(rows: DataFrame, instant: str, **totals) -> DataFrame:
+        return rows.groupBy(utc_date(instant).alias("day")).agg(*[total.alias(name) for name, total in totals.items()])
+
+    number = F.count(F.lit(1))
+    parts = [per_day(table.read(), "time", stored_rows=number), removed,
+             per_day(late.where(utc_date("time") < F.lit(before)), "time", refused_rows=number),
+             per_day(bars.read(), "bucket", bars=number, bar_observations=F.sum("observations")), per_day(opens.read(), "bucket", open_rows=number)]
+    report = parts[0]
+    for part in parts[1:]:
+        report = report.join(part, "day", "full_outer")
+    return report.na.fill(0)
+
+
 CYCLE_COLUMNS = ("run int, now timestamp, added_rows long, rejected_rows long, stored_rows long, bars long, "
                  "bar_observations long, open_rows long")
 

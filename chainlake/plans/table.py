@@ -133,8 +133,17 @@ class TickTable:
         """Empty the partitions that still hold one of ``old_files``: a dynamic overwrite skips partitions without rows."""
         old = set(old_files)
         listed = self.files().select("path", *LAYOUT_COLUMNS).collect()
+        self._empty({(r["day"], r["fund_bucket"]) for r in listed if r["path"] in old})
+
+    def empty_days(self, days: list[dt.date]) -> None:
+        """Leave the given days without rows."""
+        if days:
+            listed = self.files().select(*LAYOUT_COLUMNS).where(F.col("day").isin(days)).distinct().collect()
+            self._empty({(r["day"], r["fund_bucket"]) for r in listed})
+
+    def _empty(self, partitions: set[tuple[dt.date, int]]) -> None:
         empty = self.spark.createDataFrame([], stored_schema()).select(*TABLE_COLUMNS)
-        for day, bucket in sorted({(r["day"], r["fund_bucket"]) for r in listed if r["path"] in old}):
+        for day, bucket in sorted(partitions):
             empty.write.mode("overwrite").parquet(f"{self.path}/day={day.isoformat()}/fund_bucket={bucket}")
 
     def rewrite_days(self, days: list[dt.date], order: list[str], compression: str = "zstd") -> None:
