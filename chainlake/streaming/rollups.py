@@ -1,24 +1,15 @@
-"""Rollups kept current as tick files arrive, upserted into day-partitioned stores.
-
-Each micro-batch is reduced to partial rollups, and only the UTC days the
-batch touches are rewritten (dynamic partition overwrite):
-
-* Opening rows and per-expiry values merge by ``min_by``/``max``, which are
-  idempotent: the touched days of the store are merged with the batch's
-  partials, so a replayed batch leaves the same rows.  Late rows of any age
-  count.
-* OHLC bars also count rows, which is not idempotent, so each batch's
-  partial bars are kept under its batch id (overwritten on replay) and the
-  touched days are re-merged from all partials.  Rows older than the latest
-  instant of earlier *arrivals* minus the lateness bound are dropped.  An
-  arrival is everything one run reads, however many micro-batches that takes,
-  and it ends when the run completes, so a restarted run keeps its bound.
+"""Opening rows and expiry values kept current as tick files arrive, upserted into day-partitioned stores.
+
+Each micro-batch is reduced to partial rollups, and only the UTC days it touches
+are rewritten (dynamic partition overwrite): the stored rows of these days are
+merged with the batch's partials by ``min_by`` or ``max``.  Merging the same rows
+again changes nothing, so a replayed batch leaves the same store.  Late rows of
+any age count.  Daily bars also count rows and are kept by
+:mod:`chainlake.streaming.bars`.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,25 +21,18 @@ from chainlake.plans.table import prepare_writes
 from chainlake.schema import EXPIRY_KEY, EXPIRY_VALUES, pricing_schema
 from chainlake.streaming.ingest import tick_stream
 
-DAILY_OHLC = "daily_ohlc"
 DAILY_OPEN_DATA = "daily_open_data"
 EXPIRY_PRICING = "expiry_pricing"
 PARTITION = "bucket_date"
-DEFAULT_LATENESS = dt.timedelta(days=14)
 
 
 def _partials(kind: str, ticks: DataFrame) -> DataFrame:
-    if kind == DAILY_OHLC:
-        return rollups.daily_ohlc(ticks).withColumn(PARTITION, rollups.bucket_date())
     if kind == DAILY_OPEN_DATA:
         return rollups.opening_rows(ticks).withColumn(PARTITION, rollups.bucket_date())
     return rollups.expiry_pricing(ticks).withColumn(PARTITION, utc_date("time"))
 
 
 def _merge(kind: str, rows: DataFrame) -> DataFrame:
-    if kind == DAILY_OHLC:
-        out = rollups.merge_ohlc(rows)
-        return out.withColumn(PARTITION, rollups.bucket_date())
     if kind == DAILY_OPEN_DATA:
         return rollups.merge_opening_rows(rows.drop(PARTITION)).withColumn(PARTITION, rollups.bucket_date())
     merged = rows.groupBy(*EXPIRY_KEY).agg(*[F.max(c).alias(c) for c in EXPIRY_VALUES])
@@ -56,8 +40,6 @@ def _merge(kind: str, rows: DataFrame) -> DataFrame:
 
 
 def _columns(kind: str) -> list[str]:
-    if kind == DAILY_OHLC:
-        return rollups.OHLC_COLUMNS
     if kind == DAILY_OPEN_DATA:
         return rollups.OPEN_COLUMNS
     return [*EXPIRY_KEY, *EXPIRY_VALUES]
@@ -66,69 +48,27 @@ def _columns(kind: str) -> list[str]:
 class StreamingRollup:
     """A rollup store at ``path`` fed by micro-batches of tick rows."""
 
-    def __init__(self, spark: SparkSession, path: str, kind: str, lateness: dt.timedelta | None = None):
+    def __init__(self, spark: SparkSession, path: str, kind: str):
         self.spark = spark
         self.path = path.rstrip("/")
         self.kind = kind
-        self.lateness = lateness if lateness is not None else (DEFAULT_LATENESS if kind == DAILY_OHLC else None)
 
     @property
     def store_path(self) -> str:
         return f"{self.path}/store"
 
-    @property
-    def partials_path(self) -> str:
-        return f"{self.path}/partials"
-
-    @property
-    def progress_path(self) -> str:
-        return f"{self.path}/progress"
-
     def read(self) -> DataFrame:
         if not exists(self.spark, self.store_path):
             # No valid row has arrived yet.
             return _partials(self.kind, self.spark.createDataFrame([], pricing_schema())).select(*_columns(self.kind))
         return self.spark.read.parquet(self.store_path).select(*_columns(self.kind))
 
-    @property
-    def arrivals_path(self) -> str:
-        return f"{self.path}/arrivals"
-
-    def _latest(self, path: str) -> int | None:
-        if not exists(self.spark, path):
-            return None
-        return self.spark.read.schema("latest_us long").parquet(path).agg(F.max("latest_us")).first()[0]
-
-    def complete_arrival(self) -> None:
-        """Let the rows counted so far set the lateness bound of what arrives next."""
-        latest = self._latest(self.progress_path)
-        if latest is not None:
-            self.spark.createDataFrame([(latest,)], "latest_us long").write.mode("append").parquet(self.arrivals_path)
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Upsert one micro-batch: rewrite only the days it touches."""
         prepare_writes(self.spark)
-        ticks = valid_rows(batch)
-        if self.lateness is not None:
-            latest = self._latest(self.arrivals_path)
-            if latest is not None:
-                bound = latest - int(self.lateness / dt.timedelta(microseconds=1))
-                ticks = ticks.where(F.unix_micros("time") >= F.lit(bound))
-        partial = _partials(self.kind, ticks).persist()
+        partial = _partials(self.kind, valid_rows(batch)).persist()
         days = [r[0] for r in partial.select(PARTITION).distinct().collect()]
-        if self.kind == DAILY_OHLC:
-            (partial.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION, "batch_id")
-             .parquet(self.partials_path))
-            latest_us = ticks.agg(F.max(F.unix_micros("time"))).first()[0]
-            self.spark.createDataFrame([(batch_id, latest_us)], "batch_id long, latest_us long").write.mode(
-                "overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
-                self.progress_path)
-            if days:
-                sources = self.spark.read.parquet(self.partials_path).where(F.col(PARTITION).isin(days)).drop("batch_id")
-                merged = _merge(self.kind, sources.drop(PARTITION))
-                self._write(merged)
-        elif days:
+        if days:
             candidates = partial
             if exists(self.spark, self.store_path):
                 stored = self.spark.read.parquet(self.store_path).where(F.col(PARTITION).isin(days))
@@ -155,5 +95,4 @@ def run_rollup(spark: SparkSession, inbox: str, store: StreamingRollup, checkpoi
                max_files_per_trigger: int | None = None) -> DataFrame:
     """Process every file now in the inbox and return the store."""
     start_rollup(spark, inbox, store, checkpoint, max_files_per_trigger).awaitTermination()
-    store.complete_arrival()
     return store.read()

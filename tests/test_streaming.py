@@ -8,7 +8,7 @@ from chainlake.operators import conform, rollups
 from chainlake.schema import LOADER_COLUMNS, TABLE_COLUMNS
 from chainlake.sources.tables import LATE_TICKS, QUOTES, TICKS, read_table, read_ticks, table_path
 from chainlake.sources.workspace import new_run_folder
-from chainlake.streaming import ingest, quotes, rollups as srollups
+from chainlake.streaming import bars, ingest, quotes, rollups as srollups
 
 
 def arrive(spark, data_dir, name, inbox, parts=1):
@@ -65,15 +65,57 @@ def test_stream_expiry_pricing_equals_batch(spark, odd):
     assert same(store.read(), rollups.expiry_pricing(_both(spark, odd)))
 
 
-def test_stream_bars_drop_rows_older_than_the_lateness_bound(spark, odd):
-    store = _run_rollup(spark, odd, srollups.DAILY_OHLC)
-    ticks = conform.valid_rows(read_ticks(spark, odd))
+BAR_COLUMNS = ["fund", "bucket", "open_time", "close_time", "observations", "high", "low"]
+
+
+def _counted(spark, data_dir):
+    """The ticks that count towards bars: late ones up to 14 days before the latest of the first arrival."""
+    ticks = conform.valid_rows(read_ticks(spark, data_dir))
     latest = ticks.agg(F.max("time")).first()[0]
-    late = conform.valid_rows(read_ticks(spark, odd, LATE_TICKS)).where(
-        F.col("time") >= F.lit(latest) - F.expr("INTERVAL 14 DAYS"))
-    expected = rollups.daily_ohlc(ticks.unionByName(late))
-    cols = ["fund", "bucket", "open_time", "close_time", "observations", "high", "low"]
-    assert same(store.read().select(cols), expected.select(cols))
+    late = conform.valid_rows(read_ticks(spark, data_dir, LATE_TICKS))
+    return ticks.unionByName(late.where(F.col("time") >= F.lit(latest) - F.expr("INTERVAL 14 DAYS"))), late
+
+
+def test_stream_bars_drop_rows_older_than_the_lateness_bound(spark, odd):
+    run = new_run_folder(spark, "sb")
+    inbox, cp, store = f"{run}/inbox", f"{run}/cp", bars.BarStore(spark, f"{run}/bars")
+    arrive(spark, odd, TICKS, inbox, parts=3)
+    assert store.read().count() == 0
+    # Each run restarts the query from its checkpoint, right after the stream has ended.
+    bars.run_bars(spark, inbox, store, cp)
+    arrive(spark, odd, LATE_TICKS, inbox, parts=2)
+    query = bars.start_bars(spark, inbox, store, cp, max_files_per_trigger=1)
+    query.awaitTermination()
+    counted, late = _counted(spark, odd)
+    expected = rollups.daily_ohlc(counted)
+    assert same(store.read().select(BAR_COLUMNS), expected.select(BAR_COLUMNS))
+    assert counted.count() < conform.valid_rows(read_ticks(spark, odd)).count() + late.count()
+
+    # Only instants that late rows can still reach are held in the state.
+    latest = counted.agg(F.max("time")).first()[0]
+    reachable = counted.where(F.col("time") >= F.lit(latest) - F.expr("INTERVAL 14 DAYS")).select("fund", "time").distinct().count()
+    assert query.recentProgress[-1]["stateOperators"][0]["numRowsTotal"] == reachable < counted.select("fund", "time").distinct().count()
+
+
+def test_stream_bars_survive_a_failure_between_their_writes(spark, odd):
+    """The job dies after the instants are written, before the bars are: the batch runs again from the checkpoint."""
+    run = new_run_folder(spark, "sf")
+    inbox, cp, store = f"{run}/inbox", f"{run}/cp", bars.BarStore(spark, f"{run}/bars")
+    arrive(spark, odd, TICKS, inbox)
+    bars.run_bars(spark, inbox, store, cp)
+    arrive(spark, odd, LATE_TICKS, inbox)
+
+    class Failing(bars.BarStore):
+        def _write(self, name, rows, partition):
+            if name == "bars":
+                raise RuntimeError("made up for this test")
+            super()._write(name, rows, partition)
+
+    try:
+        bars.run_bars(spark, inbox, Failing(spark, store.path), cp)
+    except Exception as error:
+        assert "made up for this test" in str(error)
+    assert same(bars.run_bars(spark, inbox, store, cp).select(BAR_COLUMNS), rollups.daily_ohlc(_counted(spark, odd)[0]).select(BAR_COLUMNS))
 
 
 def test_quote_upsert_keeps_the_latest_version(spark, odd):
@@ -95,7 +137,7 @@ def test_replayed_batch_leaves_the_same_store(spark, odd):
     """Running a micro-batch again under the same id, as after a failure, changes nothing."""
     raw = read_ticks(spark, odd)
     late = read_ticks(spark, odd, LATE_TICKS)
-    for kind in (srollups.DAILY_OHLC, srollups.DAILY_OPEN_DATA, srollups.EXPIRY_PRICING):
+    for kind in (srollups.DAILY_OPEN_DATA, srollups.EXPIRY_PRICING):
         once = srollups.StreamingRollup(spark, new_run_folder(spark, "once"), kind)
         once.process(raw, 0)
         once.process(late, 1)
@@ -104,8 +146,7 @@ def test_replayed_batch_leaves_the_same_store(spark, odd):
         twice.process(late, 1)
         twice.process(late, 1)
         twice.process(raw, 0)
-        keys = [c for c in once.read().columns if c not in ("open", "close")] if kind == srollups.DAILY_OHLC else None
-        a, b = (once.read(), twice.read()) if keys is None else (once.read().select(keys), twice.read().select(keys))
+        a, b = once.read(), twice.read()
         if kind == srollups.DAILY_OPEN_DATA:
             cols = ["bucket", "fund", "expiry_date", "expiry_time", "expiry_cycle", "contract_type", "option_kind", "strike", "time"]
             a, b = a.select(cols), b.select(cols)
@@ -120,3 +161,12 @@ def test_quote_upsert_replay_is_idempotent(spark, odd):
     first_rows = first.collect()
     table.upsert(src, 0)
     assert sorted(map(tuple, table.read().collect())) == sorted(map(tuple, first_rows))
+
+
+def test_replayed_instants_leave_the_same_bars(spark, odd):
+    ticks, late = (conform.valid_rows(read_ticks(spark, odd, name)) for name in (TICKS, LATE_TICKS))
+    store = bars.BarStore(spark, new_run_folder(spark, "rb"))
+    first, both = bars.instants(ticks), bars.instants(ticks.unionByName(late))
+    for batch_id, changed in ((0, first), (0, first), (1, both), (1, both)):
+        store.upsert(changed, batch_id)
+    assert same(store.read().select(BAR_COLUMNS), rollups.daily_ohlc(ticks.unionByName(late)).select(BAR_COLUMNS))
