@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from chainlake.functions.timecols import floor_day, utc_date
 from chainlake.operators import chain, conform, repair, requests
-from chainlake.plans import maintenance, refresh, retention, slices, volatility_summaries
+from chainlake.plans import maintenance, refresh, retention, shared_layout, slices, volatility_summaries
 from chainlake.plans.bar_levels import LEVELS, BarLevels
 from chainlake.plans.files import fingerprint
 from chainlake.plans.refresh import DAILY_OHLC, DAILY_OPEN_DATA, EXPIRY_PRICING, OHLC_WINDOW, RollupStore
@@ -208,6 +208,15 @@ def trailing_volatility_quantiles(spark: SparkSession, data_dir: str, days: int
     return volatility_summaries.trailing_quantiles(volatility_summaries.store_summaries(spark, ticks, f"{run}/summaries"), days)
 
 
+def shared_access_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the valid ticks in one copy for lookups by moneyness, expiry and time, and count the blocks each kind must read."""
+    run = new_run_folder(spark, "shared-layout")
+    copy = shared_layout.write_shared(conform.valid_rows(read_ticks(spark, data_dir)), f"{run}/pricing")
+    other = shared_layout.in_sorted_blocks(copy.select(*shared_layout.COLUMNS))
+    other.write.parquet(f"{run}/sorted_blocks")  # written, so that all counts see the same blocks
+    return shared_layout.lookup_costs(copy, spark.read.schema(other.schema).parquet(f"{run}/sorted_blocks"))
+
+
 def retire_old_ticks(spark: SparkSession, data_dir: str, now=None, keep: dt.timedelta = dt.timedelta(days=30)) -> DataFrame:
     """Remove the ticks of days before ``now - keep`` once their rollups are stored, then take in ``pricing_late``.
 
