@@ -13,7 +13,7 @@ from chainlake.llm.piece_vocabulary import PieceEncoder, PieceVocabulary
 
 Batches = Iterator[pa.RecordBatch]
 #: Rows encoded at once.
-SLICE_ROWS = 1000
+SLICE_ROWS = 250
 
 
 @lru_cache(maxsize=1)
