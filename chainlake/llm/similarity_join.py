@@ -67,9 +67,13 @@ def _profile(batches: Batches) -> Batches:
     held = 0
 
     def count() -> None:
-        found, often = np.unique(np.concatenate(new or [np.empty(0, np.uint64)]), return_counts=True)
-        np.add.at(counts, (found[often > 1] % COUNT_BINS).astype(np.int64), often[often > 1])
+        found = np.concatenate(new or [np.empty(0, np.uint64)])
         new.clear()
+        found.sort()  # in place: copies of this array would be a task's largest ones
+        again = found[1:] == found[:-1]
+        second = again & ~np.concatenate(([False], again[:-1]))[: len(again)]
+        for repeats in (found[1:][again], found[1:][second]):  # a shingle met k times counts k - 1 times and once more
+            np.add.at(counts, (repeats % COUNT_BINS).astype(np.int64), 1)
 
     for batch in slices(batches):
         keys, sizes = [], []

@@ -117,10 +117,6 @@ class WaveletMatrix:
         return ids
 
 
-#: Words encoded as one text, which takes some hundred bytes each for a moment.
-LEARNED_TOGETHER = 10_000
-
-
 class TextEncoder:
     """Encodes whole texts word by word, looking repeated words up.
 
@@ -146,9 +142,8 @@ class TextEncoder:
                 missing = set(words)
             self.known.update((w, self.older[w]) for w in missing if w in self.older)
             new = list(missing.difference(self.known))
-            for at in range(0, len(new), LEARNED_TOGETHER):
-                part = new[at : at + LEARNED_TOGETHER]
-                self._learn([w.decode() for w in part], part)
+            if new:
+                self._learn([w.decode() for w in new], new)
         return b"".join(map(self.known.__getitem__, words))
 
     def _learn(self, words: list[str], keys: list[bytes]) -> None:
