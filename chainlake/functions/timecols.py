@@ -33,9 +33,14 @@ def utc_day_start(ts) -> Column:
     return floor_to_width(ts, DAY_MICROS)
 
 
+def day_number(micros: Column) -> Column:
+    """Whole days since 1970-01-01 of a microsecond count, as the date; exact however far off."""
+    return F.date_from_unix_date(F.call_function("div", micros - F.pmod(micros, F.lit(DAY_MICROS)), F.lit(DAY_MICROS)).cast("int"))
+
+
 def utc_date(ts) -> Column:
     """UTC calendar date of an instant."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / DAY_MICROS).cast("int"))
+    return day_number(F.unix_micros(_col(ts)))
 
 
 def wall_micros(ts, zone) -> Column:
@@ -46,7 +51,7 @@ def wall_micros(ts, zone) -> Column:
 
 def local_date(ts, zone=DEFAULT_ZONE) -> Column:
     """Local calendar date of an instant in ``zone``."""
-    return F.date_from_unix_date(F.floor(wall_micros(ts, zone) / DAY_MICROS).cast("int"))
+    return day_number(wall_micros(ts, zone))
 
 
 def date_micros(d) -> Column:

@@ -14,12 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainlake.functions.timecols import (
-    DAY_MICROS,
     floor_to_width,
     interval_micros,
     local_date,
     local_midnight,
     to_instant,
+    utc_date,
     utc_day_start,
 )
 from chainlake.schema import CONTRACT_KEY, EXPIRY_KEY, EXPIRY_VALUES, OHLC_COLUMNS, TABLE_COLUMNS
@@ -113,4 +113,4 @@ def expiry_pricing(ticks: DataFrame) -> DataFrame:
 
 def bucket_date(bucket: str = "bucket") -> Column:
     """UTC date of a bucket instant; the partition column of the rollup stores."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(bucket)) / DAY_MICROS).cast("int"))
+    return utc_date(bucket)

@@ -127,12 +127,12 @@ class TickTable:
         old_files = self.files().join(touched, LAYOUT_COLUMNS, "left_semi").select("path").collect()
         self._write(kept.unionByName(incoming), "overwrite")
         slices.unpersist()
-        self._empty_partitions([r[0] for r in old_files])
+        self._empty_partitions([r[0] for r in old_files], days)
 
-    def _empty_partitions(self, old_files: list[str]) -> None:
-        """Empty the partitions that still hold one of ``old_files``: a dynamic overwrite skips partitions without rows."""
+    def _empty_partitions(self, old_files: list[str], days: list[dt.date]) -> None:
+        """Empty the partitions of ``days`` that still hold one of ``old_files``: a dynamic overwrite skips partitions without rows."""
         old = set(old_files)
-        listed = self.files().select("path", *LAYOUT_COLUMNS).collect()
+        listed = self.files().where(F.col("day").isin(days)).select("path", *LAYOUT_COLUMNS).collect()
         self._empty({(r["day"], r["fund_bucket"]) for r in listed if r["path"] in old})
 
     def empty_days(self, days: list[dt.date]) -> None:

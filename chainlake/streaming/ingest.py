@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chainlake.functions.timecols import utc_date
 from chainlake.operators.conform import REASON, cast_to_table, is_valid, reject_reason
+from chainlake.plans.files import exists
 from chainlake.plans.table import prepare_writes
 from chainlake.schema import LOADER_COLUMNS, TABLE_COLUMNS, pricing_schema
 
 
+FILES_PER_DAY = 4
+
+
 def tick_stream(spark: SparkSession, inbox: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Tick files arriving in ``inbox`` as a stream, with the fixed schema, columns in table order."""
     reader = spark.readStream.schema(pricing_schema(LOADER_COLUMNS))
@@ -27,7 +32,8 @@ def start_ingest(spark: SparkSession, inbox: str, landing: str, quarantine: str,
     """
     prepare_writes(spark)
     ticks = tick_stream(spark, inbox, max_files_per_trigger)
-    valid = ticks.where(is_valid()).withColumn("day", utc_date("time"))
+    # A day's rows come together in a few tasks, so that not every task writes a file for every day.
+    valid = ticks.where(is_valid()).withColumn("day", utc_date("time")).repartition("day", F.pmod(F.xxhash64("fund"), F.lit(FILES_PER_DAY)))
     rejected = ticks.where(~is_valid()).withColumn(REASON, reject_reason())
 
     def _start(df: DataFrame, path: str, name: str, partition: list[str]):
@@ -49,4 +55,7 @@ def run_ingest(spark: SparkSession, inbox: str, landing: str, quarantine: str, c
 
 
 def read_landing(spark: SparkSession, landing: str) -> DataFrame:
-    return spark.read.parquet(landing).select(*TABLE_COLUMNS)
+    """The rows that have landed; none before the first arrival."""
+    if not exists(spark, landing):
+        return spark.createDataFrame([], pricing_schema())
+    return spark.read.schema(pricing_schema()).parquet(landing).select(*TABLE_COLUMNS)

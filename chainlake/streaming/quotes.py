@@ -36,7 +36,10 @@ class QuoteTable:
         self.path = path.rstrip("/")
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).select(*QUOTE_COLUMNS)
+        """The current quotes; none before the first arrival."""
+        if not exists(self.spark, self.path):
+            return self.spark.createDataFrame([], QUOTE_SCHEMA)
+        return self.spark.read.schema(QUOTE_SCHEMA).parquet(self.path).select(*QUOTE_COLUMNS)
 
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
         prepare_writes(self.spark)

@@ -178,3 +178,11 @@ def test_layout_of_one_default_day_has_911976_rows(spark):
     at = dt.datetime(2023, 1, 1, tzinfo=dt.timezone.utc)
     req = _requests(spark, [(1, "F", dt.date(2023, 1, 3), dt.date(2023, 1, 3), "08:30", "15:00", 5, "America/Chicago", 12, 500, at)])
     assert chain.request_chain_layout(req).count() == 911976
+
+
+def test_dates_of_far_instants_are_exact(spark):
+    """The last microsecond of a day stays on that day, thousands of years from now too."""
+    last = spark.sql("SELECT explode(array(0, 20000, 2500000, -300000)) AS n").select(
+        "n", F.timestamp_micros(F.col("n").cast("long") * 86_400_000_000 + 86_399_999_999).alias("t"))
+    found = last.select("n", F.unix_date(timecols.utc_date("t")), F.unix_date(timecols.local_date("t", "UTC"))).collect()
+    assert len(found) == 4 and all(r[0] == r[1] == r[2] for r in found)

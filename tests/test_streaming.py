@@ -170,3 +170,18 @@ def test_replayed_instants_leave_the_same_bars(spark, odd):
     for batch_id, changed in ((0, first), (0, first), (1, both), (1, both)):
         store.upsert(changed, batch_id)
     assert same(store.read().select(BAR_COLUMNS), rollups.daily_ohlc(ticks.unionByName(late)).select(BAR_COLUMNS))
+
+
+def test_tables_are_empty_before_the_first_arrival(spark):
+    run = new_run_folder(spark, "empty")
+    assert quotes.QuoteTable(spark, f"{run}/quotes").read().count() == 0
+    assert ingest.read_landing(spark, f"{run}/landing").columns == TABLE_COLUMNS
+    assert srollups.StreamingRollup(spark, f"{run}/opens", srollups.DAILY_OPEN_DATA).read().count() == 0
+
+
+def test_a_day_lands_in_few_files(spark, odd):
+    run = new_run_folder(spark, "files")
+    spark.read.parquet(table_path(odd, TICKS)).repartition(12).write.parquet(f"{run}/inbox")
+    ingest.run_ingest(spark, f"{run}/inbox", f"{run}/landing", f"{run}/quarantine", f"{run}/checkpoint")
+    files = spark.read.parquet(f"{run}/landing").select("day", F.input_file_name().alias("file")).distinct().groupBy("day").count()
+    assert files.agg(F.max("count")).first()[0] <= ingest.FILES_PER_DAY
