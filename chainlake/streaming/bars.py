@@ -8,8 +8,9 @@ values, not changes, so a batch that is repeated after a failure leaves the same
 bars.  Spark's checkpoint holds state and watermark together, so that nothing
 else has to be remembered over a restart.
 
-A batch is held against the ticks of the batches before it.  To take in a large
-backlog that is not in order, let one batch read it whole.
+A batch is held against the ticks of the batches before it.  So one batch reads
+all files that have arrived, whatever order their ticks are in, and there is no
+limit of files per batch that the bars could depend on.
 """
 
 from __future__ import annotations
@@ -75,7 +76,7 @@ class BarStore:
 
 
 def start_bars(spark: SparkSession, inbox: str, store: BarStore, checkpoint: str, lateness: dt.timedelta = LATENESS,
-               max_files_per_trigger: int | None = None, available_now: bool = True):
+               available_now: bool = True):
     """Start a query that feeds the tick files of ``inbox`` into ``store``.
 
     A row counts if it is at most ``lateness`` older than the latest valid tick
@@ -83,14 +84,13 @@ def start_bars(spark: SparkSession, inbox: str, store: BarStore, checkpoint: str
     """
     # Spark drops rows at the watermark itself, which still count here: hence the millisecond.
     delay = f"{int(lateness / dt.timedelta(milliseconds=1)) + 1} milliseconds"
-    ticks = tick_stream(spark, inbox, max_files_per_trigger).where(is_valid()).select("fund", "time", "base_price")
+    ticks = tick_stream(spark, inbox).where(is_valid()).select("fund", "time", "base_price")
     writer = instants(ticks.withWatermark("time", delay)).writeStream.outputMode("update").foreachBatch(store.upsert).option(
         "checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
 
 
-def run_bars(spark: SparkSession, inbox: str, store: BarStore, checkpoint: str, lateness: dt.timedelta = LATENESS,
-             max_files_per_trigger: int | None = None) -> DataFrame:
+def run_bars(spark: SparkSession, inbox: str, store: BarStore, checkpoint: str, lateness: dt.timedelta = LATENESS) -> DataFrame:
     """Process every file now in the inbox and return the bars."""
-    start_bars(spark, inbox, store, checkpoint, lateness, max_files_per_trigger).awaitTermination()
+    start_bars(spark, inbox, store, checkpoint, lateness).awaitTermination()
     return store.read()

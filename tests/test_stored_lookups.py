@@ -9,7 +9,7 @@ from chainlake.operators import calendars, conform, lookups, requests, rollups
 from chainlake.plans import refresh, table
 from chainlake.sources.tables import LATE_TICKS, TICKS, read_ticks, table_path
 from chainlake.sources.workspace import new_run_folder
-from chainlake.streaming import rollups as streamed
+from chainlake.streaming import bars as streamed
 
 UTC = dt.timezone.utc
 REQUEST = "request_id long, fund string, start_date date, end_date date, session_open string, session_close string, freq_minutes int, tz string, num_expiries int, num_strikes int"
@@ -76,13 +76,13 @@ def test_clustered_layout_of_no_rows_is_empty(spark, odd):
     assert table.write_clustered(none, new_run_folder(spark, "clustered")).count() == 0
 
 
-@pytest.mark.parametrize("files", [1, 3, None])
-def test_stream_bars_do_not_depend_on_the_batch_size(spark, odd, files):
+@pytest.mark.parametrize("files", [1, 4])
+def test_stream_bars_do_not_depend_on_the_files_of_a_delivery(spark, odd, files):
     run = new_run_folder(spark, "batches")
-    store = streamed.StreamingRollup(spark, f"{run}/store", streamed.DAILY_OHLC)
+    store = streamed.BarStore(spark, f"{run}/store")
     for name in (TICKS, LATE_TICKS):
-        spark.read.parquet(table_path(odd, name)).repartitionByRange(4, "time").write.mode("append").parquet(f"{run}/inbox")
-        found = streamed.run_rollup(spark, f"{run}/inbox", store, f"{run}/checkpoint", files)
+        spark.read.parquet(table_path(odd, name)).repartitionByRange(files, "time").write.mode("append").parquet(f"{run}/inbox")
+        found = streamed.run_bars(spark, f"{run}/inbox", store, f"{run}/checkpoint")
     ticks, late = conform.valid_rows(read_ticks(spark, odd)), conform.valid_rows(read_ticks(spark, odd, LATE_TICKS))
     bound = ticks.agg(F.max("time") - F.expr("INTERVAL 14 DAYS")).first()[0]
     expected = rollups.daily_ohlc(ticks.unionByName(late.where(F.col("time") >= F.lit(bound))))

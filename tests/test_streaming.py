@@ -84,7 +84,7 @@ def test_stream_bars_drop_rows_older_than_the_lateness_bound(spark, odd):
     # Each run restarts the query from its checkpoint, right after the stream has ended.
     bars.run_bars(spark, inbox, store, cp)
     arrive(spark, odd, LATE_TICKS, inbox, parts=2)
-    query = bars.start_bars(spark, inbox, store, cp, max_files_per_trigger=1)
+    query = bars.start_bars(spark, inbox, store, cp)
     query.awaitTermination()
     counted, late = _counted(spark, odd)
     expected = rollups.daily_ohlc(counted)
