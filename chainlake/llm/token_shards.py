@@ -13,9 +13,12 @@ can live in any store that Spark can reach.
 
 from __future__ import annotations
 
+import json
+import re
 import zlib
 from collections.abc import Callable
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pandas as pd
@@ -117,48 +120,94 @@ class WaveletMatrix:
         return ids
 
 
+#: How the pre-tokenizer of lower-casing word tokenizers splits a text into pieces.
+WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_LATIN = "a-zªµºß-öø-ɏ"
+_PIECE = re.compile(WORD_SPLIT.replace(r"\p{L}", _LATIN).replace(r"\p{N}", "0-9"))
+#: Outside ASCII and Latin letters and signs, Unicode versions and normal forms can change how a text is split.
+_ODD = re.compile(r"[^\t-\r -~¡-±´-¸º»¿-ɏ]")
+_UNPRINTABLE = [*range(33), *range(127, 161), 173]
+#: Byte-level models write unprintable bytes as the characters from 256 on.
+_BYTE_SYMBOLS = {byte: 256 + i for i, byte in enumerate(_UNPRINTABLE)}
+
+
+def _splits_words(definition: dict) -> bool:
+    """Whether the tokenizer lower-cases a text and then splits it by ``WORD_SPLIT``."""
+    changes = (definition.get("normalizer") or {}).get("normalizers", [])
+    steps = (definition.get("pre_tokenizer") or {}).get("pretokenizers", [])
+    return ([x["type"] for x in changes] == ["NFC", "Replace", "Lowercase"] and [x["type"] for x in steps] == ["Split", "ByteLevel"]
+            and steps[0]["pattern"] == {"Regex": WORD_SPLIT} and steps[0]["invert"])
+
+
+class Known(dict):
+    """Computes values on first use and keeps at least the latest ``entries`` of them.
+
+    When it is full, a new generation starts and takes over what turns up again
+    from the one before.  So its memory is bounded, and common keys stay known.
+    """
+
+    def __init__(self, compute: Callable, entries: int) -> None:
+        super().__init__()
+        self.compute = compute
+        self.entries = entries
+        self.older: dict = {}
+
+    def __missing__(self, key):
+        value = self.older.get(key)
+        if value is None:
+            value = self.compute(key)
+        if len(self) >= self.entries:
+            self.older = dict(self)
+            self.clear()
+        self[key] = value
+        return value
+
+
 class TextEncoder:
-    """Encodes whole texts word by word, looking repeated words up.
+    """Encodes whole texts in parts, looking repeated parts up.
 
     For tokenizers that drop white space and never join characters across it,
     the ids of a text are those of its white-space-separated words in order.
-    When the cache is full, a new one starts and takes over the words of the old
-    one that turn up again.  So its memory is bounded, and common words stay known.
+    Tokenizers that split words by ``WORD_SPLIT`` encode each piece alone, so
+    Latin text is taken apart here: far fewer pieces than words are new, and
+    the tokenizer needs neither to normalise nor to split them.  Words with
+    other characters or special tokens stay whole.
     """
 
-    def __init__(self, tokenizer: Tokenizer, cache_words: int = 300_000) -> None:
-        self.tokenizer = tokenizer
-        self.cache_words = cache_words
-        self.known: dict[bytes, bytes] = {}
-        self.older: dict[bytes, bytes] = {}
+    def __init__(self, definition: str, words: int = 50_000, pieces: int = 150_000) -> None:
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.model = self.tokenizer.model
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.splits = _splits_words(json.loads(definition))
+        self.words = Known(self._encode_word, words)
+        self.pieces = Known(self._encode_piece, pieces)
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers, with no special tokens added."""
-        words = text.encode().split()
-        missing = set(words).difference(self.known)
-        if missing:
-            if len(self.known) + len(missing) > self.cache_words:
-                self.known, self.older = {}, self.known
-                missing = set(words)
-            self.known.update((w, self.older[w]) for w in missing if w in self.older)
-            new = list(missing.difference(self.known))
-            if new:
-                self._learn([w.decode() for w in new], new)
-        return b"".join(map(self.known.__getitem__, words))
-
-    def _learn(self, words: list[str], keys: list[bytes]) -> None:
-        """Encode all words in one text, which is much faster than one by one, and split the ids at the words."""
-        encoded = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
-        starts = np.cumsum([0] + [len(w) + 1 for w in words])
-        cuts = np.searchsorted(np.fromiter((at for at, _ in encoded.offsets), np.int64, len(encoded.ids)), starts)
-        ids, cuts = np.array(encoded.ids, "<u4").tobytes(), (4 * cuts).tolist()
-        self.known.update(zip(keys, (ids[a:b] for a, b in zip(cuts, cuts[1:]))))
+        if self._is_plain(text):
+            return b"".join(map(self.pieces.__getitem__, _PIECE.findall(text.lower())))
+        return b"".join(map(self.words.__getitem__, text.encode().split()))
+
+    def _is_plain(self, text: str) -> bool:
+        return self.splits and not _ODD.search(text) and not any(token in text for token in self.special)
+
+    def _encode_word(self, word: bytes) -> bytes:
+        text = word.decode()
+        if self._is_plain(text):
+            return self.encode(text)
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _encode_piece(self, piece: str) -> bytes:
+        """Ask the tokenizer's model alone, which takes bytes as printable characters."""
+        symbols = piece if piece.isascii() else piece.encode().decode("latin-1").translate(_BYTE_SYMBOLS)
+        ids = [token.id for token in self.model.tokenize(symbols)]
+        return pack(f"<{len(ids)}I", *ids)
 
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> TextEncoder:
     """One encoder per Python worker, so that its cache serves all tasks of the worker."""
-    return TextEncoder(Tokenizer.from_str(definition))
+    return TextEncoder(definition)
 
 
 def _id_type(bits: int) -> str:
@@ -184,31 +233,32 @@ def _encode(definition: str, end_id: int, bits: int) -> Callable[[Batches], Batc
 def _shard(bits: int, most: int) -> Callable[[Batches], Batches]:
     """Pack the documents of a sorted partition into shards; a longer document is a shard of its own."""
 
-    def packed(part: int, number: int, docs: list[tuple]) -> pd.DataFrame:
+    def packed(part: int, start: int, docs: list[tuple]) -> pd.DataFrame:
         ids = np.frombuffer(b"".join(x[2] for x in docs), _id_type(bits))
         matrix = WaveletMatrix.build(ids, bits)
-        return pd.DataFrame({"part": [part], "number": [number], "n_tokens": [len(ids)], "bits": [bits],
+        return pd.DataFrame({"part": [part], "start": [start], "n_tokens": [len(ids)], "bits": [bits],
                              "doc_ids": [[x[0] for x in docs]], "lengths": [[x[1] for x in docs]],
                              "planes": [matrix.to_bytes()]})
 
     def run(batches: Batches) -> Batches:
         docs: list[tuple] = []
-        number = size = part = 0
+        start = size = part = 0
         for batch in batches:
             part = int(batch.part.iloc[0]) if len(batch) else part
             for doc_id, n, ids in zip(batch.doc_id.astype(object).where(batch.doc_id.notna(), None), batch.n_tokens, batch.ids):
                 if docs and size + n > most:
-                    yield packed(part, number, docs)
-                    docs, number, size = [], number + 1, 0
+                    yield packed(part, start, docs)
+                    docs, start, size = [], start + size, 0
                 docs.append((doc_id if doc_id is None else int(doc_id), n, ids))
                 size += n
         if docs:
-            yield packed(part, number, docs)
+            yield packed(part, start, docs)
 
     return run
 
 
-SHARDS = "part int, number int, n_tokens long, bits int, doc_ids array<long>, lengths array<long>, planes binary"
+#: ``start`` counts the ids of the earlier shards of the same part.
+SHARDS = "part int, start long, n_tokens long, bits int, doc_ids array<long>, lengths array<long>, planes binary"
 
 
 def write_shards(documents: DataFrame, tokenizer_json: str, end_id: int, shard_tokens: int = SHARD_TOKENS) -> DataFrame:
@@ -246,14 +296,13 @@ def _documents(batches: Batches) -> Batches:
 def read_documents(shards: DataFrame) -> DataFrame:
     """Decode shards: ``doc_id, start, n_tokens, ids`` with little-endian 32-bit ids.
 
-    ``start`` counts the ids of all documents before it.  The starts of the
-    shards come from their directory, a row of four numbers per shard.
+    ``start`` counts the ids of all documents before it.  Only the sizes of the
+    parts pass through the driver: a number for each task that wrote shards.
     """
-    spark = shards.sparkSession
-    start, rows = 0, []
-    for row in shards.select("part", "number", "n_tokens").orderBy("part", "number").toLocalIterator():
-        rows.append((row.part, row.number, start))
-        start += row.n_tokens
-    starts = spark.createDataFrame(rows, "part int, number int, start long")
-    return shards.join(F.broadcast(starts), ["part", "number"]).mapInPandas(
-        _documents, "doc_id long, start long, n_tokens long, ids binary")
+    before, rows = 0, []
+    for part, size in shards.groupBy("part").agg(F.sum("n_tokens")).orderBy("part").toLocalIterator():
+        rows.append((part, before))
+        before += size
+    parts = shards.sparkSession.createDataFrame(rows, "part int, before long")
+    placed = shards.join(F.broadcast(parts), "part").withColumn("start", F.col("before") + F.col("start"))
+    return placed.mapInPandas(_documents, "doc_id long, start long, n_tokens long, ids binary")

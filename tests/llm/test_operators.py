@@ -146,6 +146,18 @@ def test_tokens_round_trip(spark, texts):
         start += len(ids)
 
 
+def test_encoder_equals_tokenizer_on_odd_characters():
+    """Parts made up to meet every rule of splitting: case, signs, digits, normal forms, white space and special tokens."""
+    parts = ["a", "B", "é", "e", "\u0301", "İ", "ß", "ẞ", "Σ", "ς", "中", "²", "½", "7", "'s", "'T", "'re", "’", " ", " ", " ", "\n", "\x1c", "\x85",
+             "\u00a0", "\x00", "\x7f", "\u00ad", "<|endoftext|>", "<|", "|>", "endoftext", "!", "_", "ª", "µ", "º", "ǅ", "ɏ", "ɐ", "🙂", "Й", "ŉ", "\u212a"]
+    definition = queries.tokenizer_json()
+    tokenizer, encoder = Tokenizer.from_str(definition), token_shards.TextEncoder(definition, words=40, pieces=40)
+    rng = random.Random(5)
+    for _ in range(5000):
+        text = "".join(rng.choices(parts, k=rng.randrange(15)))
+        assert encoder.encode(text) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), ascii(text)
+
+
 def test_wavelet_matrix_queries():
     ids = np.random.default_rng(0).integers(0, 50, 777).astype(np.uint32)
     matrix = token_shards.WaveletMatrix.from_bytes(token_shards.WaveletMatrix.build(ids, 6).to_bytes(), 6, len(ids))
