@@ -63,17 +63,17 @@ def _profile(batches: Batches) -> Batches:
     """
     counts = np.zeros(COUNT_BINS, np.int64)
     seen: set[int] = set()
-    new: list[np.ndarray] = []
+    gathered = np.empty(COUNTED_TOGETHER, np.uint64)
     held = 0
 
-    def count() -> None:
-        found = np.concatenate(new or [np.empty(0, np.uint64)])
-        new.clear()
-        found.sort()  # in place: copies of this array would be a task's largest ones
+    def count(found: np.ndarray) -> None:
+        found.sort()  # in place and counted in blocks: copies of this array would be a task's largest ones
         again = found[1:] == found[:-1]
         second = again & ~np.concatenate(([False], again[:-1]))[: len(again)]
-        for repeats in (found[1:][again], found[1:][second]):  # a shingle met k times counts k - 1 times and once more
-            np.add.at(counts, (repeats % COUNT_BINS).astype(np.int64), 1)
+        for repeated in (again, second):  # a shingle met k times counts k - 1 times and once more
+            for at in range(0, len(repeated), COUNT_BINS):
+                block = found[at + 1 : at + 1 + COUNT_BINS][repeated[at : at + COUNT_BINS]]
+                np.add.at(counts, (block % COUNT_BINS).astype(np.int64), 1)
 
     for batch in slices(batches):
         keys, sizes = [], []
@@ -82,15 +82,18 @@ def _profile(batches: Batches) -> Batches:
             key = class_key(found)
             keys.append(key)
             sizes.append(len(found))
-            if key not in seen:
-                seen.add(key)
-                new.append(found)
-                held += len(found)
-        if held > COUNTED_TOGETHER:
-            count()
-            held = 0
+            if key in seen:
+                continue
+            seen.add(key)
+            for at in range(0, len(found), COUNTED_TOGETHER):
+                part = found[at : at + COUNTED_TOGETHER]
+                if held + len(part) > COUNTED_TOGETHER:
+                    count(gathered[:held])
+                    held = 0
+                gathered[held : held + len(part)] = part
+                held += len(part)
         yield pd.DataFrame({"doc_id": batch.doc_id, "row_key": batch.row_key, "class": keys, "n_shingles": sizes, "bin": None, "count": None})
-    count()
+    count(gathered[:held])
     used = np.flatnonzero(counts)
     yield pd.DataFrame({"doc_id": None, "row_key": None, "class": None, "n_shingles": None, "bin": used, "count": counts[used]})
 
@@ -204,25 +207,12 @@ def _sets(wanted) -> Callable[[Batches], Batches]:
                 if key not in seen and int(bits[at >> 6]) >> (at & 63) & 1:
                     seen.add(key)
                     keys.append(key)
-                    sets.append(found.tobytes())
+                    sets.append(found.view(np.int64))
                     present = np.zeros(BITMAP_BITS, np.uint8)
                     present[(found % BITMAP_BITS).astype(np.int64)] = 1
                     maps.append(np.packbits(present).view(np.int64))
             if keys:
-                yield pd.DataFrame({"class": keys, "n": [len(x) // 8 for x in sets], "bitmap": maps, "shingles": sets})
-
-    return run
-
-
-def _linked(percent: int) -> Callable[[Batches], Batches]:
-    def run(batches: Batches) -> Batches:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.x, batch.y):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.loc[keep, ["a", "b"]]
+                yield pd.DataFrame({"class": keys, "n": [len(x) for x in sets], "bitmap": maps, "shingles": sets})
 
     return run
 
@@ -247,7 +237,7 @@ class SimilarityJoin:
         bits = np.zeros(FILTER_WORDS, np.uint64)
         bits[found.word.to_numpy(np.int64)] = found.bits.to_numpy(np.int64).view(np.uint64)
         shared = self.spark.sparkContext.broadcast(bits)
-        sets = self.documents.select("text").mapInPandas(_sets(shared), "class long, n int, bitmap array<long>, shingles binary")
+        sets = self.documents.select("text").mapInPandas(_sets(shared), "class long, n int, bitmap array<long>, shingles array<long>")
         self.sets = self.work.save("sets", sets.dropDuplicates(["class"]))
 
     def verified(self, name: str, pairs: DataFrame) -> DataFrame:
@@ -261,9 +251,11 @@ class SimilarityJoin:
         both = pairs.select("a", "b").join(maps.toDF("b", "nb", "mb"), "b").join(maps.toDF("a", "na", "ma"), "a")
         lacking = "aggregate(zip_with({}, {}, (x, y) -> bit_count(x & ~y)), 0, (n, k) -> n + k)"
         most = F.expr(f"least(na - {lacking.format('ma', 'mb')}, nb - {lacking.format('mb', 'ma')})")
-        possible = both.withColumn("most", most).where(f"100 * most >= {self.percent} * (na + nb - most)").select("a", "b")
+        possible = both.withColumn("most", most).where(f"100 * most >= {self.percent} * (na + nb - most)").select("a", "b", "na", "nb")
         both = possible.join(sets.toDF("b", "y"), "b").join(sets.toDF("a", "x"), "a")
-        return self.work.save(f"{name}-verified", both.mapInPandas(_linked(self.percent), "a long, b long"))
+        both = both.withColumn("common", F.size(F.array_intersect("x", "y")))
+        linked = both.where(f"100 * common >= {self.percent} * (na + nb - common)")
+        return self.work.save(f"{name}-verified", linked.select("a", "b"))
 
     def across(self, pairs: DataFrame, labels: DataFrame) -> DataFrame:
         """The pairs whose classes are not yet in one component."""

@@ -17,7 +17,6 @@ import json
 import re
 import zlib
 from collections.abc import Callable
-from functools import lru_cache
 from struct import pack
 
 import numpy as np
@@ -204,12 +203,6 @@ class TextEncoder:
         return pack(f"<{len(ids)}I", *ids)
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> TextEncoder:
-    """One encoder per Python worker, so that its cache serves all tasks of the worker."""
-    return TextEncoder(definition)
-
-
 def _id_type(bits: int) -> str:
     """The narrowest stored integer that holds ids of ``bits`` bits."""
     return "<u2" if bits <= 16 else "<u4"
@@ -219,7 +212,7 @@ def _encode(definition: str, end_id: int, bits: int) -> Callable[[Batches], Batc
     """A row per document with its ids, packed in the type of :func:`_id_type`."""
 
     def run(batches: Batches) -> Batches:
-        encoder = _encoder(definition)
+        encoder = TextEncoder(definition)  # for this task only: later stages need the memory of its caches
         end = np.array([end_id], "<u4").tobytes()
         for batch in slices(batches):
             ids = [encoder.encode(text or "") + end for text in batch.text]
