@@ -61,7 +61,8 @@ def _entries(batches: Batches) -> Batches:
                 room -= len(data) + 200
                 known[data] = number, digest
             rows.append((doc_id, number, number, digest, xxhash.xxh3_64_intdigest(data) >> 1, data))
-        yield pd.DataFrame(rows, columns=["doc_id", "number", "leader", "text_sha256", "hash", "data"])
+        # As objects: pandas turns integers beside a missing value into floats, which can't hold 64 bits.
+        yield pd.DataFrame(rows, columns=["doc_id", "number", "leader", "text_sha256", "hash", "data"], dtype=object)
 
 
 def directory(sizes: np.ndarray, bucket_bytes: int = BUCKET_BYTES) -> np.ndarray:
@@ -112,8 +113,10 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
     """
     spark = documents.sparkSession
     work = Workspace(spark, "exact-dedup")
-    entries = work.save("entries", documents.select("doc_id", "text").mapInPandas(
-        _entries, "doc_id long, number long, leader long, text_sha256 string, hash long, data binary"))
+    # Ids travel as text, which stays exact beside a missing one.
+    entries = work.save("entries", documents.select(F.col("doc_id").cast("string"), "text").mapInPandas(
+        _entries, "doc_id string, number long, leader long, text_sha256 string, hash long, data binary",
+    ).withColumn("doc_id", F.col("doc_id").cast("long")))
     leaders = entries.where("data IS NOT NULL").withColumn("prefix", F.shiftright("hash", 63 - MAX_DEPTH))
     sizes = np.zeros(1 << MAX_DEPTH, np.int64)
     for row in leaders.groupBy("prefix").agg(F.sum(F.length("data") + 50).alias("bytes")).toLocalIterator():

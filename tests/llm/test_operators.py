@@ -69,6 +69,16 @@ def test_exact_duplicates(spark, texts):
     assert exact_dedup.exact_duplicates(rows).count() == n + 4
 
 
+def test_duplicates_are_found_across_tasks_and_beside_missing_ids(spark):
+    # The first task sees a repeat, the others don't; ids this large don't fit a float.
+    rows = [(2**60 + i, text) for i, text in enumerate(["a", "a", "b", "c", "a", "b", "c", "b"])] + [(None, "c")]
+    found = {"a": (2**60, 3), "b": (2**60 + 2, 3), "c": (2**60 + 3, 3)}
+    parts = [spark.createDataFrame(part, "doc_id long, text string").coalesce(1) for part in (rows[:4], rows[4:6], rows[6:])]
+    result = exact_dedup.exact_duplicates(parts[0].union(parts[1]).union(parts[2])).collect()
+    expected = {(i, found[t][0], found[t][1], i == found[t][0]) for i, t in rows}
+    assert {(r.doc_id, r.keep_id, r.group_size, r.kept) for r in result} == expected and len(result) == len(rows)
+
+
 def test_hash_directory_splits_full_buckets():
     sizes = np.zeros(16, int)
     sizes[:2], sizes[8] = 60, 10
