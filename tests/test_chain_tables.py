@@ -6,6 +6,7 @@ from zoneinfo import ZoneInfo
 
 import pytest
 from pandas.tseries.holiday import USFederalHolidayCalendar
+from pyspark.sql import functions as F
 
 from chainlake.operators import chain
 from chainlake.plans import batch
@@ -122,6 +123,13 @@ def test_chain_grids_hold_every_expiry_strike_and_kind(spark, folder):
     assert len(rows) == len(expected) and set(rows) == expected
 
 
+def test_few_quotes_are_expanded_by_many_tasks(spark):
+    data_dir, _, _ = tables(spark, "sf0.001")
+    for rows in (batch.chain_grid(spark, data_dir, 2, 21), batch.enrich_chain(spark, data_dir, 21)):
+        sizes = [r[1] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+        assert len(sizes) == 8 and max(sizes) < 2 * sum(sizes) / 8
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_recomputed_moneyness_of_every_tick(spark, folder):
     data_dir, _, _ = tables(spark, folder)
