@@ -351,11 +351,25 @@ def late_row_impact(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
     return refresh.late_row_impact(stored, late, now)
 
 
+def _write_by_date(layout: DataFrame, path: str, open_files: int = 8) -> None:
+    """Write a layout whose tasks hold few trade dates, one file open for each, so that its rows need no sort by date.
+
+    A task with more dates than ``open_files`` sorts the rest.
+    """
+    conf, name = layout.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(name)
+    conf.set(name, open_files)
+    try:
+        layout.write.mode("overwrite").partitionBy("trade_date").parquet(path)
+    finally:
+        conf.set(name, before)
+
+
 def request_chain_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay out every valid request's chain, partitioned by trade date; invalid requests are reported."""
     run = new_run_folder(spark, "layout")
     reqs = read_table(spark, data_dir, REQUESTS)
     requests.validate_requests(reqs).where(~F.col("valid")).write.mode("overwrite").parquet(f"{run}/rejected_requests")
     layout = chain.request_chain_layout(reqs)
-    layout.write.mode("overwrite").partitionBy("trade_date").parquet(f"{run}/layout")
+    _write_by_date(layout, f"{run}/layout")
     return spark.read.schema(layout.schema).parquet(f"{run}/layout").drop("trade_date")

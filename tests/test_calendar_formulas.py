@@ -180,6 +180,16 @@ def test_layout_of_one_default_day_has_911976_rows(spark):
     assert chain.request_chain_layout(req).count() == 911976
 
 
+def test_long_strike_ladders_are_laid_out_by_several_tasks(spark):
+    from chainlake.operators import chain
+
+    at = dt.datetime(2023, 1, 1, tzinfo=dt.timezone.utc)
+    req = _requests(spark, [(1, "F", dt.date(2023, 1, 3), dt.date(2023, 1, 3), "08:30", "15:00", 5, "America/Chicago", 2, 500, at),
+                            (2, "F", dt.date(2023, 1, 4), dt.date(2023, 1, 17), "08:30", "15:00", 5, "America/Chicago", 2, 20, at)])
+    sizes = [r[1] for r in chain.request_chain_layout(req).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 79 * 2 * 2 * (481 + 9) and max(sizes) < sum(sizes) / 2
+
+
 def test_dates_of_far_instants_are_exact(spark):
     """The last microsecond of a day stays on that day, thousands of years from now too."""
     last = spark.sql("SELECT explode(array(0, 20000, 2500000, -300000)) AS n").select(
