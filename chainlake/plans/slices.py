@@ -2,15 +2,16 @@
 
 A slice is compared by a digest of its rows that doesn't depend on their order:
 their number and the sums of two 64-bit hashes.  Repeats count.  NaN equals NaN
-and 0 equals -0, as in Spark's own comparisons.  Rows are compared one by one
-only in slices whose digests differ.
+and 0 equals -0, as in Spark's own comparisons.  Rows are paired one to one
+only in slices whose digests differ, by both hashes, so that no whole row is
+shuffled for it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainlake.functions.timecols import utc_date
@@ -23,10 +24,14 @@ SLICE = ["fund", "day"]
 _HALF = (1 << 32) - 1
 
 
+def row_hashes() -> list[Column]:
+    """Two 64-bit hashes of a whole tick; together they tell different ticks apart."""
+    return [F.xxhash64(*TABLE_COLUMNS), F.xxhash64(F.lit(1), *TABLE_COLUMNS)]
+
+
 def slice_digests(ticks: DataFrame) -> DataFrame:
     """``fund, day, rows, digest``; the halves of each hash are summed apart, which can't overflow below 2**31 rows."""
-    hashes = [F.xxhash64(*TABLE_COLUMNS), F.xxhash64(F.lit(1), *TABLE_COLUMNS)]
-    halves = [half for h in hashes for half in (F.shiftright(h, 32), h.bitwiseAND(F.lit(_HALF)))]
+    halves = [half for h in row_hashes() for half in (F.shiftright(h, 32), h.bitwiseAND(F.lit(_HALF)))]
     sums = [F.sum(half).alias(f"sum{i}") for i, half in enumerate(halves)]
     found = ticks.groupBy("fund", utc_date("time").alias("day")).agg(F.count(F.lit(1)).alias("rows"), *sums)
     return found.select(*SLICE, "rows", F.struct("rows", *[f"sum{i}" for i in range(len(halves))]).alias("digest"))
@@ -38,8 +43,9 @@ def compare_slices(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     slices = slice_digests(delivered).join(old, SLICE, "left").withColumn(
         "action", F.when(F.col("old").isNull(), "added").when(F.col("old") == F.col("digest"), "unchanged").otherwise("replaced"))
     replaced = slices.where("action = 'replaced'").select(*SLICE)
-    signed = delivered.select(*TABLE_COLUMNS, F.lit(1).alias("sign")).union(stored.select(*TABLE_COLUMNS, F.lit(-1)))
-    surplus = signed.withColumn("day", utc_date("time")).join(replaced, SLICE, "left_semi").groupBy("day", *TABLE_COLUMNS).agg(F.sum("sign").alias("n"))
+    hashed = ["fund", utc_date("time").alias("day"), *[h.alias(f"hash{i}") for i, h in enumerate(row_hashes())]]
+    signed = delivered.select(*hashed, F.lit(1).alias("sign")).union(stored.select(*hashed, F.lit(-1)))
+    surplus = signed.join(replaced, SLICE, "left_semi").groupBy(*SLICE, "hash0", "hash1").agg(F.sum("sign").alias("n"))
     moved = surplus.groupBy(*SLICE).agg(F.sum(F.greatest("n", F.lit(0))).alias("more"), F.sum(F.greatest(-F.col("n"), F.lit(0))).alias("less"))
     zero = F.lit(0).cast("long")
     return slices.join(moved, SLICE, "left").select(

@@ -75,6 +75,13 @@ def test_loading_equal_slices_writes_nothing(spark, odd):
     assert again.where("action <> 'unchanged'").count() == 0 and [files(spark, p) for p in paths] == before
 
 
+def test_comparing_slices_shuffles_no_whole_ticks(spark, odd):
+    ticks = conform.valid_rows(read_ticks(spark, odd))
+    plan = slices.compare_slices(ticks, ticks)._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any("vanna" in line for line in shuffles)
+
+
 def test_slices_count_repeats_and_ignore_signs_of_zero(spark, odd):
     row = conform.valid_rows(read_ticks(spark, odd)).limit(1)
     row = spark.createDataFrame(row.collect(), row.schema)
