@@ -18,7 +18,10 @@ A shingle shared by very many classes never expands into all their pairs:
    list, which covers short lists completely.  Lists begin with the classes
    that have the fewest shingles of their own: the likely originals of copies.
 2. Verified links contract classes into components.
-3. Long lists are completed only between different components.
+3. Long lists are completed only between different components.  Variants of one
+   text share most shingles, linked or not.  So each list has a *pivot*, and the
+   classes near it are compared by their differences from it, where the shared
+   text cancels out.  Only classes far from the pivot are paired by the list.
 
 Only pairs that could join two components are verified, so the components are
 those of the complete link graph.
@@ -31,7 +34,7 @@ from collections.abc import Callable
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainlake.llm.batches import Batches, slices
@@ -157,7 +160,7 @@ def _head_pairs(percent: int) -> Callable[[Batches], Batches]:
     """Read postings sorted by token and meta; pair each entry with the first ``HEADS`` of its list.
 
     Entries beyond those heads are also returned as postings (``token`` is
-    set).  Only the heads of the latest list are kept between batches.
+    set), with the first class of their list.  Only the heads of the latest list are kept between batches.
     """
 
     def run(batches: Batches) -> Batches:
@@ -182,10 +185,10 @@ def _head_pairs(percent: int) -> Callable[[Batches], Batches]:
                 if fit.any():
                     a, b = head[fit], later[fit]
                     yield pd.DataFrame({"a": np.minimum(key[a], key[b]), "b": np.maximum(key[a], key[b]),
-                                        "need": np.minimum(meta[a] & 255, meta[b] & 255), "token": None})
+                                        "need": np.minimum(meta[a] & 255, meta[b] & 255), "token": None, "head": None})
             rest = index[(rank >= HEADS) & (index >= old)]
             if len(rest):
-                yield pd.DataFrame({"a": key[rest], "b": meta[rest], "need": None, "token": token[rest]})
+                yield pd.DataFrame({"a": key[rest], "b": meta[rest], "need": None, "token": token[rest], "head": key[start[rest]]})
             tail = slice(start[-1], start[-1] + HEADS)
             token, key, meta = token[tail], key[tail], meta[tail]
 
@@ -262,14 +265,60 @@ class SimilarityJoin:
         found = pairs.join(labels.toDF("a", "ca"), "a", "left").join(labels.toDF("b", "cb"), "b", "left")
         return found.where("coalesce(ca, a) <> coalesce(cb, b)").drop("ca", "cb")
 
-    def long_list_pairs(self, postings: DataFrame, labels: DataFrame) -> DataFrame:
+    def with_pivots(self, postings: DataFrame, labels: DataFrame) -> DataFrame:
+        """Long posting lists with the component of each class, and the pivot of each list with its component.
+
+        Lists that begin in one component share a pivot: the class that begins most of them.
+        """
+        labelled = postings.join(labels.toDF("class", "component"), "class", "left").join(labels.toDF("head", "around"), "head", "left")
+        labelled = labelled.withColumns({"component": F.coalesce("component", "class"), "around": F.coalesce("around", "head")})
+        begun = labelled.groupBy("around", "head").count()
+        pivots = begun.groupBy("around").agg(F.max(F.struct("count", "head")).getField("head").alias("pivot"))
+        return self.work.save("long-lists", labelled.drop("head").join(pivots, "around"))
+
+    def differences(self, lists: DataFrame) -> DataFrame:
+        """How each class of a long list differs from the pivot.
+
+        ``linked`` tells whether the two are similar enough.  Jaccard distance is
+        a metric, so two classes that link are both ``near`` or both ``far``.
+        Classes between these bounds are both.
+        """
+        sets = self.sets.select("class", "n", "shingles")
+        both = lists.select("pivot", "around", "class", "component").distinct().join(sets, "class").join(sets.toDF("pivot", "np", "p"), "pivot")
+        both = both.withColumn("lacking", F.concat(F.array_except("shingles", "p"), F.array_except("p", "shingles")))
+        found = both.withColumn("d", F.size("lacking")).drop("shingles", "p")
+        found = found.withColumn("near", F.expr("3 * d <= n + np")).withColumn("lacking", F.expr("if(near, lacking, null)"))
+        return self.work.save("differences", found.select(
+            "*", F.expr(f"100 * (n + np - d) >= {self.percent} * (n + np + d)").alias("linked"),
+            F.expr(f"200 * d > {self.percent - 50} * (n + np + d)").alias("far")))
+
+    def near_pairs(self, differences: DataFrame) -> DataFrame:
+        """Pairs of classes near one pivot that could link and join two components.
+
+        Two sets differ where their differences from the pivot differ.  If both
+        link with the pivot, they are in its component already.  If one does
+        not, a link needs more than half of the other's difference in common,
+        corrected for its size.  So they share one of its rarest elements.
+        """
+        scale = 100 + self.percent
+        need = F.expr(f"(d * {scale} + {100 - self.percent} * (np - n)) div {2 * scale} + 1")
+        near = differences.where("near").withColumn("settled", F.expr("linked OR component = around"))
+        spread = near.select("pivot", "class", "component", "settled", (F.col("d") - need + 1).alias("prefix"), F.explode("lacking").alias("element"))
+        often = spread.groupBy("pivot", "element").agg(F.count("*").alias("often"))
+        place = F.row_number().over(Window.partitionBy("pivot", "class").orderBy("often", "element"))
+        ranked = spread.join(often, ["pivot", "element"]).withColumn("early", place <= F.col("prefix")).where("often > 1")
+        ranked = self.work.save("ranked", ranked.select("pivot", "element", "class", "component", "settled", "early"))
+        x = ranked.where("NOT settled").select("pivot", "element", F.col("class").alias("x"), F.col("component").alias("cx"), F.col("early").alias("ex"))
+        y = ranked.where("early").select("pivot", "element", F.col("class").alias("y"), F.col("component").alias("cy"), "settled")
+        pairs = x.join(y, ["pivot", "element"]).where("cx <> cy AND (settled OR (ex AND x < y))")
+        return pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+
+    def far_pairs(self, labelled: DataFrame) -> DataFrame:
         """Shared shingles of classes in different components, from long posting lists.
 
         The component groups of a list are paired first, so that a list inside
         one component produces nothing.
         """
-        labelled = postings.join(labels.toDF("class", "component"), "class", "left")
-        labelled = self.work.save("long-lists", labelled.withColumn("component", F.coalesce("component", "class")))
         groups = labelled.select("token", "component").distinct()
         sides = (groups.withColumnRenamed("component", "ca").join(groups.withColumnRenamed("component", "cb"), "token")
                  .where("ca < cb"))
@@ -295,13 +344,13 @@ class SimilarityJoin:
         bins = spark.sparkContext.broadcast(counts)
         postings = self.documents.mapInPandas(_prefixes(bins, self.percent), "token long, class long, meta long")
         postings = postings.repartition("token").sortWithinPartitions("token", "meta", "class")
-        shared = work.save("shared", postings.mapInPandas(_head_pairs(self.percent), "a long, b long, need int, token long"))
+        shared = work.save("shared", postings.mapInPandas(_head_pairs(self.percent), "a long, b long, need int, token long, head long"))
         tally = [F.count("*").alias("shared"), F.max("need").alias("need")]
         pairs = work.save("pairs", shared.where("token IS NULL").groupBy("a", "b").agg(*tally))
 
         candidates = pairs.where("shared >= need")
-        long_lists = shared.where("token IS NOT NULL").select("token", F.col("a").alias("class"), F.col("b").alias("meta"))
-        self.save_sets(candidates.select(F.col("a").alias("class")).union(candidates.select("b")).union(long_lists.select("class")))
+        long_lists = shared.where("token IS NOT NULL").select("token", F.col("a").alias("class"), F.col("b").alias("meta"), "head")
+        self.save_sets(candidates.select(F.col("a").alias("class")).union(candidates.select("b")).union(long_lists.select("class")).union(long_lists.select("head")))
         first = candidates.groupBy("b").agg(F.max_by("a", "shared").alias("a")).select("a", "b")
         links = self.verified("first", first)
         labels = components(links, work, "first")
@@ -310,14 +359,18 @@ class SimilarityJoin:
             links = links.union(self.verified("rest", rest))
             labels = components(links, work, "rest")
         if not long_lists.isEmpty():
-            more = self.long_list_pairs(long_lists, labels).groupBy("a", "b").agg(*tally)
+            lists = self.with_pivots(long_lists, labels)
+            differences = self.differences(lists)
+            links = links.union(differences.where("linked AND component <> around").select(F.col("class").alias("a"), F.col("pivot").alias("b")))
+            far = lists.join(differences.where("far").select("pivot", "class"), ["pivot", "class"], "left_semi")
+            more = self.far_pairs(far).groupBy("a", "b").agg(*tally)
             known = pairs.select("a", "b", F.col("shared").alias("before"))
             more = more.join(known, ["a", "b"], "left").where(
                 "shared + coalesce(before, 0) >= need AND coalesce(before, 0) < need")
-            more = work.save("more", more.select("a", "b"))
-            if not more.isEmpty():
-                links = links.union(self.verified("more", more))
-                labels = components(links, work, "more")
+            more = work.save("more", more.select("a", "b").union(self.near_pairs(differences)).distinct())
+            links = links.union(self.verified("more", more))
+            labels = components(links, work, "more")
+            work.drop("long-lists", "differences", "ranked")
         work.drop("shared", "pairs", "sets")
 
         labelled = members.join(labels.toDF("class", "component"), "class", "left")

@@ -47,20 +47,45 @@ def shingles(text):
     return {tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1))} if words else set()
 
 
+def smallest_linked(sets):
+    links = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if a and b and 100 * len(a & b) >= 80 * len(a | b)]
+    root = list(range(len(sets)))
+    for _ in sets:
+        for i, j in links:
+            root[i] = root[j] = min(root[i], root[j])
+    return root
+
+
 def test_similarity_components_equal_all_pairs(spark, texts, monkeypatch):
     monkeypatch.setattr(similarity_join, "HEADS", 3)  # so that some posting lists are long
     sets = [shingles(t) for t in texts]
-    root = list(range(len(texts)))
-    for _ in texts:
-        for i, a in enumerate(sets):
-            for j, b in enumerate(sets[:i]):
-                if a and b and 100 * len(a & b) >= 80 * len(a | b):
-                    root[i] = root[j] = min(root[i], root[j])
+    root = smallest_linked(sets)
     found = similarity_join.similarity_components(frame(spark, texts)).collect()
     assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in found) == [(i, len(s), root[i]) for i, s in enumerate(sets)]
     assert sum(r.is_first for r in found) == len(set(root))
 
 
+def test_variants_of_one_text_are_not_compared_in_all_pairs(spark, monkeypatch):
+    rng = random.Random(5)
+    base = random_words(4, 150)
+    variants = [list(base) for _ in range(240)]
+    for i, words in enumerate(variants):
+        for at in rng.sample(range(4, 146, 6), i % 6):  # four changes and more are too many for a link with the base
+            words[at] = f"new{i}x{at}"
+    variants = [" ".join(words) for words in variants]
+    compared = []
+    verified = similarity_join.SimilarityJoin.verified
+
+    def counted(self, name, pairs):
+        compared.append(pairs.count())
+        return verified(self, name, pairs)
+
+    monkeypatch.setattr(similarity_join.SimilarityJoin, "verified", counted)
+    found = similarity_join.similarity_components(frame(spark, variants)).collect()
+    assert [r.component_id for r in sorted(found, key=lambda r: r.doc_id)] == smallest_linked([shingles(t) for t in variants])
+    assert sum(compared) < 15 * len(variants)
+
+
 def test_exact_duplicates(spark, texts):
     rows = frame(spark, [*texts, "a  b", "a b", " a b", "a b"], doc_id={3: None})
     found = {(r.doc_id, r.keep_id, r.group_size, r.kept) for r in exact_dedup.exact_duplicates(rows).where("text_sha256 = sha2('a b', 256)").collect()}
