@@ -6,11 +6,30 @@ read the files again instead of recomputing everything before them.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chainlake.sources.workspace import new_run_folder
 
 
+#: Whole documents differ in size a thousandfold, so what a Python worker is handed at once is bounded by bytes and not by rows alone.
+BATCH_BYTES = 4 << 20
+
+
+@contextmanager
+def bounded_batches(spark: SparkSession) -> Iterator[None]:
+    """Hand rows to Python workers in batches of about ``BATCH_BYTES`` for the jobs started inside."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 class Workspace:
     """A fresh folder for one run of a job.  ``drop`` removes only tables that this object wrote."""
 
@@ -22,7 +41,8 @@ class Workspace:
     def save(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` and return a reader of the written files with the same columns."""
         path = f"{self.folder}/{len(self.paths)}-{name}"
-        df.write.parquet(path)
+        with bounded_batches(self.spark):
+            df.write.parquet(path)
         self.paths[name] = path
         return self.spark.read.schema(df.schema).parquet(path)
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from chainlake.llm import (decontamination, exact_dedup, language, main_text, mixing, personal_data, queries, secrets,
-                           similarity_join, token_shards, url_filter)
+                           similarity_join, token_shards, url_filter, workspace)
 from chainlake.llm.automaton import compile_rules
 
 SCHEMA = "doc_id long, text string, lang string, source string, class string, copies int"
@@ -86,6 +86,15 @@ def test_variants_of_one_text_are_not_compared_in_all_pairs(spark, monkeypatch):
     assert sum(compared) < 15 * len(variants)
 
 
+def test_python_workers_get_few_large_documents_at_once(spark):
+    setting = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    large = spark.range(0, 200, 1, 1).select(F.repeat(F.lit("x"), 200_000).alias("text"))
+    rows = large.mapInPandas(lambda batches: (batch.head(1).assign(text=str(len(batch))) for batch in batches), "text string")
+    found = [int(r.text) for r in workspace.Workspace(spark, "batches").save("sizes", rows).collect()]
+    assert sum(found) == 200 and max(found) * 200_000 < 2 * workspace.BATCH_BYTES
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == setting
+
+
 def test_exact_duplicates(spark, texts):
     rows = frame(spark, [*texts, "a  b", "a b", " a b", "a b"], doc_id={3: None})
     found = {(r.doc_id, r.keep_id, r.group_size, r.kept) for r in exact_dedup.exact_duplicates(rows).where("text_sha256 = sha2('a b', 256)").collect()}
