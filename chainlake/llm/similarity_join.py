@@ -34,7 +34,7 @@ from collections.abc import Callable
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainlake.llm.batches import Batches, slices
@@ -45,6 +45,7 @@ from chainlake.llm.workspace import Workspace
 
 COUNT_BINS = 1 << 18
 BITMAP_BITS = 1024
+WIDE_BITS = 4096
 COUNTED_TOGETHER = 4_000_000
 FILTER_WORDS = 1 << 18
 SIZE_MASK = (1 << 31) - 1
@@ -195,14 +196,21 @@ def _head_pairs(percent: int) -> Callable[[Batches], Batches]:
     return run
 
 
+def bitmap(shingles: np.ndarray, bits: int) -> np.ndarray:
+    """A bit for every shingle, at its hash modulo ``bits``."""
+    present = np.zeros(bits, np.uint8)
+    present[(shingles % bits).astype(np.int64)] = 1
+    return np.packbits(present).view(np.int64)
+
+
 def _sets(wanted) -> Callable[[Batches], Batches]:
-    """Shingle sets of the classes whose bit is set in ``wanted``, once per task, with a bitmap of each."""
+    """Shingle sets of the classes whose bit is set in ``wanted``, once per task, with two bitmaps of each."""
 
     def run(batches: Batches) -> Batches:
         bits = wanted.value
         seen: set[int] = set()
         for batch in slices(batches):
-            keys, sets, maps = [], [], []
+            keys, sets, maps, wide = [], [], [], []
             for text in batch.text:
                 found = shingle_set(text)
                 key = class_key(found)
@@ -211,15 +219,26 @@ def _sets(wanted) -> Callable[[Batches], Batches]:
                     seen.add(key)
                     keys.append(key)
                     sets.append(found.view(np.int64))
-                    present = np.zeros(BITMAP_BITS, np.uint8)
-                    present[(found % BITMAP_BITS).astype(np.int64)] = 1
-                    maps.append(np.packbits(present).view(np.int64))
+                    maps.append(bitmap(found, BITMAP_BITS))
+                    wide.append(bitmap(found, WIDE_BITS))
             if keys:
-                yield pd.DataFrame({"class": keys, "n": [len(x) for x in sets], "bitmap": maps, "shingles": sets})
+                yield pd.DataFrame({"class": keys, "n": [len(x) for x in sets], "bitmap": maps, "wide": wide, "shingles": sets})
 
     return run
 
 
+def _place(name: str) -> tuple[Column, Column]:
+    """The word of a class's bit in a bitmap of ``FILTER_WORDS`` words, and a word with that bit alone."""
+    at = F.pmod(name, F.lit(64 * FILTER_WORDS))
+    return F.shiftright(at, 6), F.expr(f"shiftleft(1L, cast(pmod({name}, {64 * FILTER_WORDS}) & 63 AS int))")
+
+
+def _marked(classes: DataFrame) -> DataFrame:
+    """``(word, bits)``: a bitmap of fixed size that holds all ``classes(class)``, and a few more."""
+    word, bit = _place("class")
+    return classes.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+
+
 class SimilarityJoin:
     """One run of the join over ``documents(doc_id, text)``."""
 
@@ -232,16 +251,25 @@ class SimilarityJoin:
     def save_sets(self, classes: DataFrame) -> None:
         """Write the shingle sets of ``classes(class)``, the only ones that can need comparing.
 
-        A bitmap of fixed size picks their documents, and a few more.
+        A bitmap of fixed size picks their documents, and a few more.  Tasks that
+        met the same class each write its set; :meth:`sets_of` reads one of them.
         """
-        at = F.pmod("class", F.lit(64 * FILTER_WORDS))
-        bit = F.expr(f"shiftleft(1L, cast(pmod(class, {64 * FILTER_WORDS}) & 63 AS int))")
-        found = classes.groupBy(F.shiftright(at, 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toPandas()
+        found = _marked(classes).toPandas()
         bits = np.zeros(FILTER_WORDS, np.uint64)
         bits[found.word.to_numpy(np.int64)] = found.bits.to_numpy(np.int64).view(np.uint64)
         shared = self.spark.sparkContext.broadcast(bits)
-        sets = self.documents.select("text").mapInPandas(_sets(shared), "class long, n int, bitmap array<long>, shingles array<long>")
-        self.sets = self.work.save("sets", sets.dropDuplicates(["class"]))
+        self.sets = self.work.save("sets", self.documents.select("text").mapInPandas(
+            _sets(shared), "class long, n int, bitmap array<long>, wide array<long>, shingles array<long>"))
+
+    def sets_of(self, classes: DataFrame, *columns: str) -> DataFrame:
+        """``class`` and ``columns`` of the sets of ``classes(class)``, and a few more.
+
+        Whole sets are by far the largest rows here, so those that a join can't
+        need are left out before it moves them.
+        """
+        word, bit = _place("class")
+        held = self.sets.select("class", *columns, word.alias("word"), bit.alias("bit")).join(F.broadcast(_marked(classes)), "word")
+        return held.where("bits & bit <> 0").select("class", *columns).dropDuplicates(["class"])
 
     def verified(self, name: str, pairs: DataFrame) -> DataFrame:
         """The pairs ``(a, b)`` whose whole shingle sets are similar enough.
@@ -250,13 +278,15 @@ class SimilarityJoin:
         set lacks.  That bounds the overlap from above and settles most
         dissimilar pairs before whole sets are joined.
         """
-        maps, sets = self.sets.select("class", "n", "bitmap"), self.sets.select("class", "shingles")
+        maps = self.sets.select("class", "n", "bitmap").dropDuplicates(["class"])
         both = pairs.select("a", "b").join(maps.toDF("b", "nb", "mb"), "b").join(maps.toDF("a", "na", "ma"), "a")
         lacking = "aggregate(zip_with({}, {}, (x, y) -> bit_count(x & ~y)), 0, (n, k) -> n + k)"
         most = F.expr(f"least(na - {lacking.format('ma', 'mb')}, nb - {lacking.format('mb', 'ma')})")
         possible = both.withColumn("most", most).where(f"100 * most >= {self.percent} * (na + nb - most)").select("a", "b", "na", "nb")
-        both = possible.join(sets.toDF("b", "y"), "b").join(sets.toDF("a", "x"), "a")
-        both = both.withColumn("common", F.size(F.array_intersect("x", "y")))
+        possible = self.work.save(f"{name}-possible", possible)
+        x, y = (self.sets_of(possible.select(F.col(c).alias("class")), "shingles").toDF(c, s)
+                for c, s in (("a", "x"), ("b", "y")))
+        both = possible.join(y, "b").join(x, "a").withColumn("common", F.size(F.array_intersect("x", "y")))
         linked = both.where(f"100 * common >= {self.percent} * (na + nb - common)")
         return self.work.save(f"{name}-verified", linked.select("a", "b"))
 
@@ -269,9 +299,12 @@ class SimilarityJoin:
         """Long posting lists with the component of each class, and the pivot of each list with its component.
 
         Lists that begin in one component share a pivot: the class that begins most of them.
+        Lists inside one component are left out, since they can't join two.
         """
         labelled = postings.join(labels.toDF("class", "component"), "class", "left").join(labels.toDF("head", "around"), "head", "left")
         labelled = labelled.withColumns({"component": F.coalesce("component", "class"), "around": F.coalesce("around", "head")})
+        varied = labelled.groupBy("token").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least <> most")
+        labelled = labelled.join(varied.select("token"), "token", "left_semi")
         begun = labelled.groupBy("around", "head").count()
         pivots = begun.groupBy("around").agg(F.max(F.struct("count", "head")).getField("head").alias("pivot"))
         return self.work.save("long-lists", labelled.drop("head").join(pivots, "around"))
@@ -282,15 +315,24 @@ class SimilarityJoin:
         ``linked`` tells whether the two are similar enough.  Jaccard distance is
         a metric, so two classes that link are both ``near`` or both ``far``.
         Classes between these bounds are both.
+
+        Every bit that only one wide bitmap has stands for a difference.  So the
+        bitmaps tell most ``far`` classes, and whole sets are joined for the rest.
         """
-        sets = self.sets.select("class", "n", "shingles")
-        both = lists.select("pivot", "around", "class", "component").distinct().join(sets, "class").join(sets.toDF("pivot", "np", "p"), "pivot")
+        pairs = lists.select("pivot", "around", "class", "component").distinct()
+        maps = self.sets_of(pairs.select("class").union(pairs.select("pivot")), "n", "wide")
+        bounded = pairs.join(maps, "class").join(maps.toDF("pivot", "np", "w"), "pivot")
+        least = "aggregate(zip_with(wide, w, (x, y) -> bit_count(x ^ y)), 0, (n, k) -> n + k)"
+        bounded = self.work.save("bounded", bounded.withColumn("far", F.expr(f"3 * {least} > n + np")).drop("wide", "w"))
+        rest = bounded.where("NOT far").drop("far")
+        pivots = self.sets_of(rest.select(F.col("pivot").alias("class")), "shingles").toDF("pivot", "p")
+        both = rest.join(self.sets_of(rest.select("class"), "shingles"), "class").join(pivots, "pivot")
         both = both.withColumn("lacking", F.concat(F.array_except("shingles", "p"), F.array_except("p", "shingles")))
         found = both.withColumn("d", F.size("lacking")).drop("shingles", "p")
         found = found.withColumn("near", F.expr("3 * d <= n + np")).withColumn("lacking", F.expr("if(near, lacking, null)"))
-        return self.work.save("differences", found.select(
-            "*", F.expr(f"100 * (n + np - d) >= {self.percent} * (n + np + d)").alias("linked"),
-            F.expr(f"200 * d > {self.percent - 50} * (n + np + d)").alias("far")))
+        found = found.select("*", F.expr(f"100 * (n + np - d) >= {self.percent} * (n + np + d)").alias("linked"),
+                             F.expr(f"200 * d > {self.percent - 50} * (n + np + d)").alias("far"))
+        return self.work.save("differences", found.unionByName(bounded.where("far"), allowMissingColumns=True))
 
     def near_pairs(self, differences: DataFrame) -> DataFrame:
         """Pairs of classes near one pivot that could link and join two components.
@@ -370,7 +412,7 @@ class SimilarityJoin:
             more = work.save("more", more.select("a", "b").union(self.near_pairs(differences)).distinct())
             links = links.union(self.verified("more", more))
             labels = components(links, work, "more")
-            work.drop("long-lists", "differences", "ranked")
+            work.drop("long-lists", "bounded", "differences", "ranked")
         work.drop("shared", "pairs", "sets")
 
         labelled = members.join(labels.toDF("class", "component"), "class", "left")

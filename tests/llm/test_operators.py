@@ -86,6 +86,15 @@ def test_variants_of_one_text_are_not_compared_in_all_pairs(spark, monkeypatch):
     assert sum(compared) < 15 * len(variants)
 
 
+def test_only_compared_sets_are_moved(spark):
+    texts = [" ".join(random_words(s, 50)) for s in range(20)]
+    join = similarity_join.SimilarityJoin(frame(spark, texts).union(frame(spark, texts)).repartition(4))
+    keys = [similarity_join.class_key(similarity_join.shingle_set(t)) for t in texts]
+    join.save_sets(spark.createDataFrame([(k,) for k in keys], "class long"))
+    found = join.sets_of(spark.createDataFrame([(keys[3],), (keys[8],)], "class long"), "n", "shingles").collect()
+    assert {(r["class"], r.n, len(r.shingles)) for r in found} == {(keys[i], 46, 46) for i in (3, 8)} and len(found) == 2
+
+
 def test_python_workers_get_few_large_documents_at_once(spark):
     setting = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
     large = spark.range(0, 200, 1, 1).select(F.repeat(F.lit("x"), 200_000).alias("text"))
