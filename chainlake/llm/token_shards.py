@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import re
 import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from struct import pack
 
 import numpy as np
@@ -29,6 +29,21 @@ from chainlake.llm.batches import Batches, slices
 from chainlake.llm.workspace import Workspace
 
 SHARD_TOKENS = 2_000_000
+#: Planes are partitioned in blocks whose positions fit a processor's cache.
+BLOCK = 1 << 16
+
+
+def _split(bits: np.ndarray, zero: int, one: int) -> Iterator[tuple[slice, np.ndarray, slice]]:
+    """Where a stable partition by ``bits`` puts each block: the block, positions in it and their places.
+
+    Zeros go to the places from ``zero`` on, and ones to those from ``one`` on.
+    """
+    for at in range(0, len(bits), BLOCK):
+        block = slice(at, at + BLOCK)
+        zeros, ones = np.flatnonzero(~bits[block]), np.flatnonzero(bits[block])
+        yield block, zeros, slice(zero, zero + len(zeros))
+        yield block, ones, slice(one, one + len(ones))
+        zero, one = zero + len(zeros), one + len(ones)
 
 
 class WaveletMatrix:
@@ -45,10 +60,13 @@ class WaveletMatrix:
     def build(cls, ids: np.ndarray, bits: int) -> WaveletMatrix:
         planes = np.zeros((bits, len(ids) // 64 + 1), np.uint64)
         for i in range(bits):
-            bit = (ids >> (bits - 1 - i) & 1).astype(bool)
+            bit = ids & ids.dtype.type(1 << (bits - 1 - i)) != 0
             packed = np.packbits(bit, bitorder="little")
             planes[i].view(np.uint8)[: len(packed)] = packed
-            ids = np.concatenate((ids[~bit], ids[bit]))
+            below = np.empty_like(ids)
+            for block, positions, places in _split(bit, 0, len(ids) - np.count_nonzero(bit)):
+                below[places] = ids[block][positions]
+            ids = below
         return cls(planes, len(ids))
 
     def to_bytes(self) -> bytes:
@@ -108,13 +126,14 @@ class WaveletMatrix:
 
     def decode(self) -> np.ndarray:
         """All ids in order, by undoing the partition of one plane after another."""
-        ids = np.zeros(self.length, np.uint32)
+        ids = np.zeros(self.length, np.uint16 if len(self.planes) <= 16 else np.uint32)
         for i in reversed(range(len(self.planes))):
             bit = np.unpackbits(self.planes[i].view(np.uint8), count=self.length, bitorder="little").view(bool)
             zeros = int(self.zeros[i])
+            ids[zeros:] |= ids.dtype.type(1 << (len(self.planes) - 1 - i))
             above = np.empty_like(ids)
-            above[~bit] = ids[:zeros]
-            above[bit] = ids[zeros:] | np.uint32(1 << (len(self.planes) - 1 - i))
+            for block, positions, places in _split(bit, 0, zeros):
+                above[block][positions] = ids[places]
             ids = above
         return ids
 

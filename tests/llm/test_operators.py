@@ -219,6 +219,14 @@ def test_wavelet_matrix_queries():
     assert (matrix.occurrences(7) == np.flatnonzero(ids == 7)).all()
 
 
+def test_wavelet_matrix_spans_blocks():
+    for bits, stored in ((16, np.uint16), (17, np.uint32)):  # narrow ids stay narrow while planes are undone
+        ids = np.random.default_rng(bits).integers(0, 1 << bits, 3 * token_shards.BLOCK + 5).astype(stored)
+        matrix = token_shards.WaveletMatrix.build(ids, bits)
+        found = matrix.decode()
+        assert found.dtype == stored and (found == ids).all() and (matrix.access(np.arange(0, len(ids), 997)) == ids[::997]).all()
+
+
 def test_language_of_unseen_texts(spark):
     vocabulary = {"aa": "ing the tion and ly wh".split(), "bb": "keit sch und ein ach ge".split(), "cc": "eau les oui que ment aux".split()}
     rng = random.Random(2)
