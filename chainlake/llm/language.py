@@ -23,6 +23,7 @@ from chainlake.llm.batches import Batches, slices
 
 FEATURES = 1 << 13
 TRAINING_TEXTS = 400  # most training texts per language
+PREDICTED_TOGETHER = 64
 AMBIGUOUS_LEAD = 0.2
 UNDETERMINED = "und"
 
@@ -118,12 +119,16 @@ def train(documents: DataFrame, per_language: int = TRAINING_TEXTS) -> LanguageM
 def _predict(shared, columns: list[str]) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
         model = shared.value
-        for batch in slices(batches, 512):
+        # Decoded as a whole each time, so that an answer can't depend on how many texts are left for the last slice.
+        features = np.zeros((PREDICTED_TOGETHER, FEATURES), np.float32)
+        for batch in slices(batches, PREDICTED_TOGETHER):
             out = batch[columns].copy()
             known = [model is not None and t is not None and bool(_LETTER.search(t)) for t in batch.text]
             out["lang_pred"], out["score"], out["ambiguous"] = UNDETERMINED, 0.0, True
             if any(known):
-                best, chance = model.decode(np.stack([trigram_features(t) for t in batch.text[known]]))
+                for row, text in zip(features, batch.text[known]):
+                    row[:] = trigram_features(text)
+                best, chance = (found[: sum(known)] for found in model.decode(features))
                 ranked = np.sort(chance, axis=1)
                 lead = ranked[:, -1] - (ranked[:, -2] if chance.shape[1] > 1 else 0)
                 out.loc[known, "lang_pred"] = np.array(model.languages, object)[best]

@@ -63,21 +63,24 @@ def _profile(batches: Batches) -> Batches:
     """A row per document with its class, then counts of the shingles that repeat, by hash bin.
 
     Shingles that stand in one class only of a task's documents are left out, so
-    that they don't hide the common ones in the bins.
+    that they don't hide the common ones in the bins.  Half of each hash is
+    enough to tell repeats for these estimates, and holds the whole bin.
     """
     counts = np.zeros(COUNT_BINS, np.int64)
     seen: set[int] = set()
-    gathered = np.empty(COUNTED_TOGETHER, np.uint64)
+    gathered = np.empty(COUNTED_TOGETHER, np.uint32)
     held = 0
 
     def count(found: np.ndarray) -> None:
         found.sort()  # in place and counted in blocks: copies of this array would be a task's largest ones
-        again = found[1:] == found[:-1]
-        second = again & ~np.concatenate(([False], again[:-1]))[: len(again)]
-        for repeated in (again, second):  # a shingle met k times counts k - 1 times and once more
-            for at in range(0, len(repeated), COUNT_BINS):
-                block = found[at + 1 : at + 1 + COUNT_BINS][repeated[at : at + COUNT_BINS]]
-                np.add.at(counts, (block % COUNT_BINS).astype(np.int64), 1)
+        before = False
+        for at in range(1, len(found), COUNT_BINS):
+            block = found[at : at + COUNT_BINS]
+            again = block == found[at - 1 : at - 1 + len(block)]
+            second = again & ~np.concatenate(([before], again[:-1]))
+            before = again[-1]
+            for repeated in (again, second):  # a shingle met k times counts k - 1 times and once more
+                np.add.at(counts, (block[repeated] % COUNT_BINS).astype(np.int64), 1)
 
     for batch in slices(batches):
         keys, sizes = [], []
@@ -94,7 +97,7 @@ def _profile(batches: Batches) -> Batches:
                 if held + len(part) > COUNTED_TOGETHER:
                     count(gathered[:held])
                     held = 0
-                gathered[held : held + len(part)] = part
+                gathered[held : held + len(part)] = part.astype(np.uint32)
                 held += len(part)
         yield pd.DataFrame({"doc_id": batch.doc_id, "row_key": batch.row_key, "class": keys, "n_shingles": sizes, "bin": None, "count": None})
     count(gathered[:held])
@@ -127,7 +130,7 @@ def _prefixes(bins, percent: int) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
         counts = bins.value
         seen: set[int] = set()
-        for batch in slices(batches):
+        for batch in slices(batches, 250):
             out = []
             for text in batch.text:
                 found = shingle_set(text)
@@ -209,7 +212,7 @@ def _sets(wanted) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
         bits = wanted.value
         seen: set[int] = set()
-        for batch in slices(batches):
+        for batch in slices(batches, 250):
             keys, sets, maps, wide = [], [], [], []
             for text in batch.text:
                 found = shingle_set(text)

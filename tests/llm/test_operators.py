@@ -7,9 +7,12 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -104,6 +107,20 @@ def test_python_workers_get_few_large_documents_at_once(spark):
     assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == setting
 
 
+def test_workers_need_little_memory_for_many_documents():
+    text = "The same few words of a text made up for this test"
+    rows = pd.DataFrame({"doc_id": range(513), "row_key": range(513), "text": text})
+    model = language.fit(np.stack([language.trigram_features(t) for t in (text, "Ein anderer Satz")]), ["en", "de"])
+    peaks = []
+    for run in (similarity_join._profile, language._predict(SimpleNamespace(value=model), ["doc_id"])):
+        tracemalloc.start()
+        found = pd.concat(run(iter([rows])))
+        peaks.append(tracemalloc.get_traced_memory()[1] >> 20)
+        tracemalloc.stop()
+    assert peaks[0] < 24 and peaks[1] < 8
+    assert found.doc_id.tolist() == list(range(513)) and found.score.nunique() == 1
+
+
 def test_exact_duplicates(spark, texts):
     rows = frame(spark, [*texts, "a  b", "a b", " a b", "a b"], doc_id={3: None})
     found = {(r.doc_id, r.keep_id, r.group_size, r.kept) for r in exact_dedup.exact_duplicates(rows).where("text_sha256 = sha2('a b', 256)").collect()}
